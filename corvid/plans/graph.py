@@ -128,11 +128,13 @@ SELECT distance, count(*) AS nodes FROM d GROUP BY distance
 
 REACHABLE_NODES_SQL = f"""
 WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({ADJACENCY_TO_EDGES_SQL})),
-reach(node, distance) AS (
+reach(node, distance) USING KEY (node) AS (
   SELECT 1::BIGINT, 0
   UNION
   SELECT e.dst, min(r.distance) + 1 FROM reach r JOIN e ON e.src = r.node
-  WHERE e.dst NOT IN (SELECT node FROM reach) GROUP BY e.dst
+  LEFT JOIN recurring.reach k ON k.node = e.dst
+  WHERE k.node IS NULL
+  GROUP BY e.dst
 )
-SELECT node, min(distance)::INTEGER AS distance FROM reach GROUP BY node
+SELECT node, distance::INTEGER AS distance FROM reach
 """

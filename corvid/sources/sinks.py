@@ -67,6 +67,7 @@ def append_table(df: DataFrame, table: str | None = None, fmt: str | None = None
     such as ``keyspace`` and ``table`` for an external store.
     """
     if table is not None and fmt is None:
-        df.writeTo(table).append()
+        columns = df.sparkSession.table(table).columns
+        df.select(*columns).write.mode("append").insertInto(table)
     else:
         df.write.format(fmt).options(**options).mode("append").save()
