@@ -2,6 +2,7 @@ import datetime as dt
 
 from corvid.operators import logs as ops
 
+# Made-up access log lines (hosts and paths are invented).
 GOOD = 'h1.example.com - - [01/May/2021:00:11:56 -0400] "GET /a.gif HTTP/1.0" 200 6550'
 
 
