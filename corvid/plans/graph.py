@@ -37,12 +37,11 @@ def _farthest(found: DataFrame) -> int:
 def shortest_path(spark: SparkSession, tables_dir: str, source: int = 1, target: int | None = None,
                   max_hops: int = 6) -> DataFrame:
     """(step, node) of a shortest path from ``source`` to ``target``. Without a target,
-    the path leads to the farthest node found within ``max_hops`` (smallest id first)."""
+    the path leads to the farthest node found within ``max_hops`` (smallest id first);
+    that node is first reached in the last round, so one search serves both."""
     e = ops.distinct_edges(edges(spark, tables_dir))
-    if target is None:
-        found = ops.bfs(e, source, max_hops=max_hops, prepared=True)
-        return ops.path_from_search(found, _farthest(found))
-    return ops.path_from_search(ops.bfs(e, source, max_hops=max_hops, target=target, prepared=True), target)
+    found = ops.bfs(e, source, max_hops=max_hops, target=target, prepared=True)
+    return ops.path_from_search(found, _farthest(found) if target is None else target)
 
 
 def shortest_path_job(spark: SparkSession, tables_dir: str, source: int = 1, target: int | None = None,
@@ -52,14 +51,12 @@ def shortest_path_job(spark: SparkSession, tables_dir: str, source: int = 1, tar
     target is not reached. Without a target, the farthest node found is the target."""
     out = output_path(spark, output, "shortest-path")
     e = ops.distinct_edges(edges(spark, tables_dir))
-    if target is None:
-        target = _farthest(ops.bfs(e, source, max_hops=max_hops, prepared=True))
 
     def write_round(i: int, known: DataFrame) -> None:
         write_lines(known.select("node", "parent", "distance"), f"{out}/iter-{i}", sep=" ")
 
     found = ops.bfs(e, source, max_hops=max_hops, target=target, on_round=write_round, prepared=True)
-    path = ops.path_from_search(found, target)
+    path = ops.path_from_search(found, _farthest(found) if target is None else target)
     written = path.orderBy("step").coalesce(1).select(F.col("node").cast("string").alias("value"))
     if written.isEmpty():
         written = spark.createDataFrame([("invalid destination",)], "value string")

@@ -12,7 +12,7 @@ from corvid.operators.weather import previous_day_features
 from corvid.plans.common import output_path, table
 from corvid.schemas import COLOUR_SCHEMA, TMAX_SCHEMA
 from corvid.sources.readers import read_csv
-from corvid.session import checkpoint
+from corvid.session import checkpoint, work_dir
 
 
 def _read(spark: SparkSession, source: str, schema, fmt: str) -> DataFrame:
@@ -97,10 +97,13 @@ def weather_train_job(spark: SparkSession, source: str, model_dir: str | None =
                       rounds: int = 100, seed: int = 42) -> DataFrame:
     """Boosted trees for tmax from position, day of year and yesterday's tmax, read from
     headerless CSV with the fixed schema; fit on 75%, saved to ``model_dir``
-    (overwriting), checked to predict the same after reloading, scored on the rest.
+    (overwriting; default: models/tmax under the work folder, where
+    ``weather_tomorrow_job`` looks), checked to predict the same after reloading,
+    scored on the rest.
     Returns (train_rows, validation_rows, r2, rmse)."""
     rows = previous_day_features(_read(spark, source, TMAX_SCHEMA, fmt))
-    return _regression_job(spark, rows, ops.TMAX_FEATURES, model_dir, rounds, seed, "tmax-model")
+    return _regression_job(spark, rows, ops.TMAX_FEATURES, model_dir or default_model_dir(spark), rounds, seed,
+                           "tmax-model")
 
 
 def weather_train_no_yesterday(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
@@ -116,16 +119,29 @@ def forecast_next_day(model: PipelineModel, tmax: DataFrame) -> DataFrame:
     return model.transform(ops.next_day_features(tmax)).select("station", "date", "prediction")
 
 
+def default_model_dir(spark: SparkSession) -> str:
+    """Where the temperature model is saved when no folder is named."""
+    return f"{work_dir(spark)}/models/tmax"
+
+
 def weather_tomorrow_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          rounds: int = 100, seed: int = 42) -> DataFrame:
-    """Load the saved temperature model from ``model_dir`` and predict tomorrow's tmax
-    for every station. Without ``model_dir`` the model is first trained on the same
-    table and saved under the work folder."""
+    """Load the saved temperature model and predict tomorrow's tmax for every station.
+
+    ``model_dir`` defaults to where ``weather_train_job`` saves when given no folder;
+    only if no model is there yet is one trained on this table and saved first.
+    """
     if model_dir is None:
-        model_dir = output_path(spark, None, "tmax-model")
-        weather_train_job(spark, f"{tables_dir.rstrip('/')}/tmax_daily.parquet", model_dir, fmt="parquet",
-                          rounds=rounds, seed=seed)
-    return forecast_next_day(PipelineModel.load(model_dir), table(spark, tables_dir, "tmax_daily"))
+        model_dir = default_model_dir(spark)
+        try:
+            model = PipelineModel.load(model_dir)
+        except Exception:  # nothing saved yet
+            weather_train_job(spark, f"{tables_dir.rstrip('/')}/tmax_daily.parquet", model_dir, fmt="parquet",
+                              rounds=rounds, seed=seed)
+            model = PipelineModel.load(model_dir)
+    else:
+        model = PipelineModel.load(model_dir)
+    return forecast_next_day(model, table(spark, tables_dir, "tmax_daily"))
 
 
 COLOUR_LABEL_INDEX_SQL = """
