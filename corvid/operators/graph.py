@@ -3,8 +3,8 @@
 The search is one Spark job per round, driven by a loop on the driver that only
 ever looks at counts. Each round joins the newly found nodes (the frontier) to the
 edges, keeps the smallest parent per reached node, and drops nodes found before.
-Every round's new nodes are checkpointed to the shared work folder, so lineage
-stays one round deep and a lost executor costs at most one round.
+Every round's new nodes are written as a Parquet table to the shared work folder, so
+lineage stays one round deep and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corvid.session import DEFAULT_BROADCAST_ROWS, checkpoint
+from corvid.session import DEFAULT_BROADCAST_ROWS, materialize
 
 BFS_SCHEMA = T.StructType(
     [
@@ -49,7 +49,7 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
     Hash-partitioned on (src, dst), so a hub's edges spread over all tasks.
     """
-    return checkpoint(edges.select("src", "dst").distinct())
+    return materialize(edges.select("src", "dst").distinct(), "edges")
 
 
 def bfs(edges: DataFrame, source: int, max_hops: int | None = 6, target: int | None = None,
@@ -64,7 +64,7 @@ def bfs(edges: DataFrame, source: int, max_hops: int | None = 6, target: int | N
     """
     spark = edges.sparkSession
     e = edges if prepared else distinct_edges(edges)
-    levels = [checkpoint(spark.createDataFrame([(int(source), None, 0)], BFS_SCHEMA))]
+    levels = [spark.createDataFrame([(int(source), None, 0)], BFS_SCHEMA)]
     frontier, frontier_rows = levels[0], 1
     found = target is not None and int(target) == int(source)
     hop = 0
@@ -74,16 +74,15 @@ def bfs(edges: DataFrame, source: int, max_hops: int | None = 6, target: int | N
             side = F.broadcast(side)
         candidates = e.join(side, "src").groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("parent"))
         known = _union(levels).select("node")
-        new = checkpoint(
+        new = materialize(
             candidates.join(known, "node", "left_anti").select(
                 "node", "parent", F.lit(hop + 1).cast("int").alias("distance")
-            )
+            ),
+            f"bfs-level-{hop + 1}",
         )
-        stats = new.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.col("node") == F.lit(target)).alias("hit") if target is not None else F.lit(False).alias("hit"),
-        ).first()
-        frontier_rows, found = stats["n"], bool(stats["hit"])
+        frontier_rows = new.count()
+        if target is not None:
+            found = not new.where(F.col("node") == F.lit(target)).isEmpty()
         levels.append(new)
         frontier = new
         if on_round is not None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.session import checkpoint
+from corvid.session import materialize
 
 
 def steps_to_threshold(df: DataFrame, key: str, order: list[str | Column], value: str, threshold: float,
@@ -32,7 +32,9 @@ def steps_to_threshold(df: DataFrame, key: str, order: list[str | Column], value
         F.col(key).alias("k"), F.col(value).alias("v"), *[c.alias(nm) for c, nm in zip(order_cols, names)]
     )
     # Consecutive chunks of each key, stable once written (partition ids must not move).
-    ranged = checkpoint(rows.repartitionByRange(n, "k", *names).withColumn("chunk", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(n, "k", *names).withColumn("chunk", F.spark_partition_id()), "chunks"
+    )
 
     within = Window.partitionBy("chunk", "k").orderBy(*names).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select(

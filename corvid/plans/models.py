@@ -12,7 +12,7 @@ from corvid.operators.weather import previous_day_features
 from corvid.plans.common import output_path, table
 from corvid.schemas import COLOUR_SCHEMA, TMAX_SCHEMA
 from corvid.sources.readers import read_csv
-from corvid.session import checkpoint, work_dir
+from corvid.session import materialize, work_dir
 
 
 def _read(spark: SparkSession, source: str, schema, fmt: str) -> DataFrame:
@@ -40,7 +40,7 @@ def colour_split(spark: SparkSession, tables_dir: str, fraction: float = 0.75, s
 
 def _colour_job(spark: SparkSession, source: str, lab: bool, fmt: str, max_iter: int, seed: int) -> DataFrame:
     df = _read(spark, source, COLOUR_SCHEMA, fmt).dropna(subset=["R", "G", "B", "word"])
-    split = checkpoint(ops.train_validation_split(df, 0.75, seed))
+    split = materialize(ops.train_validation_split(df, 0.75, seed), "colour-split")
     train = split.where(F.col("split") == "train")
     valid = split.where(F.col("split") == "validation")
     features = ops.LAB if lab else ops.RGB
@@ -67,7 +67,7 @@ def colour_lab_job(spark: SparkSession, source: str, fmt: str = "csv", max_iter:
 def _regression_job(spark: SparkSession, rows: DataFrame, features: list[str], model_dir: str | None,
                     rounds: int, seed: int, name: str) -> DataFrame:
     rows = rows.dropna(subset=features + ["tmax"])
-    split = checkpoint(ops.train_validation_split(rows, 0.75, seed))
+    split = materialize(ops.train_validation_split(rows, 0.75, seed), "tmax-split")
     train = split.where(F.col("split") == "train")
     valid = split.where(F.col("split") == "validation")
     model = ops.tmax_regressor(train, features, rounds, seed)

@@ -74,20 +74,24 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint under the shared work folder (cuts lineage)."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared work folder and read it
+    back: one job computes and stores the rows, lineage is cut, and counts of the result
+    come from file footers. Survives the loss of any executor."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The side is checkpointed first so that counting it does not compute it twice.
+    The side is written to the work folder first, so counting it does not compute it
+    twice and the join reads the stored rows.
     Returns the (possibly hinted) DataFrame and whether it was hinted; beyond the
     bound the caller's join stays a shuffle join, where adaptive execution still
     splits skewed partitions.
     """
-    df = checkpoint(df)
+    df = materialize(df, "broadcast-side")
     small = df.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(df) if small else df), small
