@@ -105,3 +105,23 @@ def approx_score_quantiles(df: DataFrame, key: str = "subreddit", value: str = "
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select(key, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def daily_activity(df: DataFrame, key: str = "subreddit", value: str = "score", author: str = "author",
+                   created: str = "created_utc") -> DataFrame:
+    """(key, day, comments, scored, average, authors) per group and UTC calendar day of
+    ``created`` (epoch seconds as text). The day is computed from the seconds, so it
+    does not depend on the session time zone; rows whose time does not parse are left out."""
+    secs = F.col(created).try_cast("bigint")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(secs / 86400).cast("int"))
+    v = F.col(value)
+    return (
+        df.where(secs.isNotNull())
+        .groupBy(F.col(key), day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("comments"),
+            F.count(v).alias("scored"),
+            (F.sum(v).cast("double") / F.count(v)).alias("average"),
+            F.countDistinct(F.col(author)).alias("authors"),
+        )
+    )

@@ -110,3 +110,17 @@ def approx_distinct_titles(df: DataFrame, rsd: float = 0.05) -> DataFrame:
     return df.groupBy("hour", "lang").agg(
         F.approx_count_distinct("title", rsd).cast("double").alias("titles_estimate")
     )
+
+
+def title_views_across_hours(df: DataFrame, k: int = 100) -> DataFrame:
+    """(rank, title, views, hours, lines): the k titles with the most views summed over
+    all hours, with the number of distinct hours and lines they appear in; ties by
+    title. Aggregated in parallel; only each task's top k rows reach the final merge."""
+    per_title = df.groupBy("title").agg(
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
+        F.countDistinct("hour").alias("hours"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    top = per_title.orderBy(F.desc("views"), F.asc("title")).limit(k)
+    w = Window.orderBy(F.desc("views"), F.asc("title"))
+    return top.select(F.row_number().over(w).alias("rank"), "title", "views", "hours", "lines")

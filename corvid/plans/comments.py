@@ -192,3 +192,18 @@ STREAMING_SUBREDDIT_AVERAGE_SQL = """
 SELECT subreddit, count(*) AS comments, avg(score)::DOUBLE AS average
 FROM comments WHERE score IS NOT NULL GROUP BY subreddit
 """
+
+
+def subreddit_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments, scored comments, mean score and distinct authors per subreddit and UTC day."""
+    return ops.daily_activity(comments(spark, tables_dir))
+
+
+SUBREDDIT_DAILY_ACTIVITY_SQL = """
+SELECT subreddit, DATE '1970-01-01' + CAST(floor(TRY_CAST(created_utc AS BIGINT) / 86400) AS INTEGER) AS day,
+       count(*) AS comments, count(score) AS scored,
+       CASE WHEN count(score) > 0 THEN sum(score)::DOUBLE / count(score) END AS average,
+       count(DISTINCT author) AS authors
+FROM comments WHERE TRY_CAST(created_utc AS BIGINT) IS NOT NULL
+GROUP BY 1, 2
+"""

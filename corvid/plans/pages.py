@@ -125,3 +125,18 @@ SELECT hour, lang, count(*) AS lines, coalesce(sum(views), 0)::BIGINT AS views,
        count(DISTINCT title) AS titles
 FROM ({PARSE_PAGECOUNTS_SQL}) GROUP BY hour, lang
 """
+
+
+def title_views_across_hours(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k English content titles with the most views over the whole period."""
+    return ops.title_views_across_hours(ops.content_pages(_parsed(spark, tables_dir)), k)
+
+
+TITLE_VIEWS_ACROSS_HOURS_SQL = f"""
+WITH t AS (
+  SELECT title, coalesce(sum(views), 0)::BIGINT AS views, count(DISTINCT hour) AS hours, count(*) AS lines
+  FROM ({CONTENT_PAGE_VIEWS_SQL}) GROUP BY title
+)
+SELECT row_number() OVER (ORDER BY views DESC, title ASC)::INTEGER AS rank, title, views, hours, lines
+FROM t ORDER BY views DESC, title ASC LIMIT 100
+"""

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import random
 
@@ -133,3 +134,12 @@ def test_approx_quantiles_within_rank_error(spark):
         lo, hi = ordered[max(rank - 1 - int(0.01 * n), 0)], ordered[min(rank - 1 + int(0.01 * n), n - 1)]
         assert lo <= got <= hi
     assert row["n"] == n and row["p50"] <= row["p90"]
+
+
+def test_daily_activity_uses_utc_days(spark):
+    df = spark.createDataFrame(
+        [("A", "x", 1, "86399"), ("A", "y", 3, "86400"), ("A", "y", None, "90000"), ("A", "z", 2, "bad")],
+        "subreddit string, author string, score long, created_utc string",
+    )
+    got = {r["day"]: tuple(r)[2:] for r in ops.daily_activity(df).collect()}
+    assert got == {dt.date(1970, 1, 1): (1, 1, 1.0, 1), dt.date(1970, 1, 2): (2, 1, 3.0, 1)}

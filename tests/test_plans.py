@@ -121,3 +121,11 @@ def test_shortest_path_is_a_shortest_path(spark, tables):
     path = [r["node"] for r in graph.shortest_path(spark, tables).collect()]
     assert len(path) - 1 == found[path[-1]]
     assert all((a, b) in edges for a, b in zip(path, path[1:]))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (comments.subreddit_daily_activity, comments.SUBREDDIT_DAILY_ACTIVITY_SQL),
+    (pages.title_views_across_hours, pages.TITLE_VIEWS_ACROSS_HOURS_SQL),
+], ids=["subreddit_daily_activity", "title_views_across_hours"])
+def test_added_job_matches_sql(spark, tables, job, sql):
+    assert_same(job(spark, tables), tables, sql)
