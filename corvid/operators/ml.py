@@ -54,6 +54,14 @@ def label_index(df: DataFrame, label: str = "word") -> DataFrame:
     return counts.select(label, "rows", (F.row_number().over(w) - 1).cast("double").alias("index"))
 
 
+def encode_features(df: DataFrame, features: list[str], label: str = "word") -> DataFrame:
+    """Adds ``features`` (a vector of the given columns) and ``target`` (the label
+    numbered by frequency, most frequent first)."""
+    indexed = StringIndexer(inputCol=label, outputCol="target", stringOrderType="frequencyDesc",
+                            handleInvalid="keep").fit(df).transform(df)
+    return VectorAssembler(inputCols=features, outputCol="features").transform(indexed)
+
+
 def colour_classifier(train: DataFrame, features: list[str], lab: bool = False, hidden: int = 35,
                       max_iter: int = 400, seed: int = 42) -> PipelineModel:
     """Pipeline predicting ``word``: [Lab stage], label indexer (most frequent first),
@@ -72,6 +80,16 @@ def colour_classifier(train: DataFrame, features: list[str], lab: bool = False,
     return Pipeline(stages=stages).fit(train)
 
 
+def colour_classifier_rgb(train: DataFrame, max_iter: int = 400, seed: int = 42) -> PipelineModel:
+    """The colour-name perceptron on unscaled R, G, B."""
+    return colour_classifier(train, RGB, lab=False, max_iter=max_iter, seed=seed)
+
+
+def colour_classifier_lab(train: DataFrame, max_iter: int = 400, seed: int = 42) -> PipelineModel:
+    """The colour-name perceptron on CIELAB coordinates converted inside the model."""
+    return colour_classifier(train, LAB, lab=True, max_iter=max_iter, seed=seed)
+
+
 def classification_score(predictions: DataFrame) -> float:
     """Weighted F1 of ``prediction`` against ``label``."""
     return MulticlassClassificationEvaluator(metricName="f1", labelCol="label",

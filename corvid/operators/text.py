@@ -97,3 +97,8 @@ def approx_distinct_words(word_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("words"),
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_estimate"),
     )
+
+
+def word_count_sorted(df: DataFrame, col: str = "line") -> DataFrame:
+    """``word_count`` ordered by word (code-point order), range-sorted in parallel."""
+    return word_count(df, col).orderBy("word")

@@ -52,13 +52,24 @@ def create_log_table(spark: SparkSession, name: str | None = None, location: str
     return name
 
 
+def load_access_log(lines: DataFrame, table_name: str) -> DataFrame:
+    """Parse log lines, give each row a new UUID and append the rows to the existing
+    stored table ``table_name``; returns the stored table."""
+    append_table(ops.with_ids(ops.parse_access_log(lines)), table=table_name)
+    return lines.sparkSession.table(table_name)
+
+
+def stored_traffic_correlation(spark: SparkSession, table_name: str) -> DataFrame:
+    """(r, r2) over the per-host traffic of a stored access-log table, read by name."""
+    return ops.traffic_correlation(ops.host_traffic(spark.table(table_name)))
+
+
 def log_load_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Parse the log lines, give every row a new UUID and append them to the stored
     table ``target`` (created empty first when omitted). Not idempotent: loading the
     same lines twice stores every row twice, as each load draws new ids."""
     name = target or create_log_table(spark)
-    append_table(ops.with_ids(_parsed(spark, tables_dir)), table=name)
-    return spark.table(name)
+    return load_access_log(table(spark, tables_dir, "log_lines"), name)
 
 
 def stored_log_correlation_job(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
@@ -67,7 +78,7 @@ def stored_log_correlation_job(spark: SparkSession, tables_dir: str, source: str
     name = source or create_log_table(spark)
     if source is None:
         log_load_job(spark, tables_dir, name)
-    return ops.traffic_correlation(ops.host_traffic(spark.table(name)))
+    return stored_traffic_correlation(spark, name)
 
 
 PARSE_ACCESS_LOG_SQL = r"""

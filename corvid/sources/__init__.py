@@ -2,6 +2,7 @@
 
 from corvid.sources.readers import (
     read_csv,
+    read_delimited,
     read_json,
     read_lines,
     read_messages,
@@ -23,6 +24,7 @@ __all__ = [
     "append_table",
     "create_table",
     "read_csv",
+    "read_delimited",
     "read_json",
     "read_lines",
     "read_messages",

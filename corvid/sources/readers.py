@@ -45,6 +45,20 @@ def read_pagecount_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = " ",
+                   file_column: str = "file_name") -> DataFrame:
+    """Delimited rows with no quoting (a '"' is an ordinary character), each with the
+    full path of its file in ``file_column``."""
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("quote", "")
+        .option("escape", "")
+        .csv(path)
+        .withColumn(file_column, F.col("_metadata.file_path"))
+    )
+
+
 def read_store(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
     """A stored table read through a named data source, e.g. a key-value store connector
     (``keyspace=…, table=…``) or a file format with ``path=…``."""

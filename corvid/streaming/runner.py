@@ -44,6 +44,18 @@ def start_updates(agg: DataFrame, checkpoint: str, output: str, available_now: b
     return w.start()
 
 
+def write_updates(agg: DataFrame, sink: str = "console", checkpoint: str | None = None,
+                  timeout: float = DEFAULT_TIMEOUT, **options: str) -> StreamingQuery:
+    """Print or write the changed rows of an aggregate after every micro-batch, wait at
+    most ``timeout`` seconds, then stop. Returns the stopped query."""
+    w = agg.writeStream.outputMode("update").format(sink).options(**options)
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    query = w.start()
+    await_done(query, timeout)
+    return query
+
+
 def await_done(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT) -> None:
     """Wait at most ``timeout`` seconds, then stop the query; re-raise its failure."""
     try:

@@ -99,3 +99,10 @@ def test_next_day_features_drop_null_latest(spark):
         "station string, date date, latitude float, longitude float, elevation float, tmax float")
     got = [tuple(r) for r in ops.next_day_features(df).collect()]
     assert got == [("B", dt.date(2021, 1, 1), 1.0, 1.0, 1.0, 1, 7.0)]
+
+
+def test_encode_features(spark):
+    df = spark.createDataFrame([(1, 2, 3, "b"), (4, 5, 6, "a"), (7, 8, 9, "b")], "R int, G int, B int, word string")
+    rows = ops.encode_features(df, ops.RGB).orderBy("R").collect()
+    assert [r["target"] for r in rows] == [0.0, 1.0, 0.0]
+    assert list(rows[1]["features"]) == [4.0, 5.0, 6.0]

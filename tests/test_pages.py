@@ -73,3 +73,16 @@ def test_content_filter_reaches_the_scan(spark, tables):
     lines = spark.read.parquet(f"{tables}/pagecount_lines.parquet")
     plan = ops.content_pages(ops.parse_pagecounts(lines))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_read_delimited_keeps_quotes_and_file_names(spark, scratch):
+    from corvid.sources import read_delimited
+
+    folder = scratch("pagecounts-files")
+    # Made-up page-count lines in a file named by its hour.
+    spark.createDataFrame([('en "Odd 5 100',), ("en A 7 1",)], "value string").coalesce(1).write.text(
+        f"{folder}/pagecounts-20160801-130000")
+    df = read_delimited(spark, f"{folder}/pagecounts-20160801-130000", "lan string, title string, count int, bytes string")
+    rows = sorted((r["title"], r["count"]) for r in df.collect())
+    assert rows == [('"Odd', 5), ("A", 7)]
+    assert all("pagecounts-20160801-130000" in r["file_name"] for r in df.collect())

@@ -96,3 +96,8 @@ def test_tokenising_whole_long_lines(spark):
     long_line = " ".join(["tok"] * 20000) + " end"
     got = as_dict(ops.word_count(lines(spark, long_line)))
     assert got == {"tok": 20000, "end": 1}
+
+
+def test_word_count_sorted(spark):
+    got = [r["word"] for r in ops.word_count_sorted(lines(spark, "b a é z 2")).collect()]
+    assert got == ["2", "a", "b", "z", "é"]
