@@ -7,7 +7,7 @@ from corvid.operators import ml as ops
 from corvid.operators.weather import previous_day_features
 from corvid.plans.models import forecast_next_day
 
-# Reference CIELAB values of sRGB colours (D65).
+# Published CIELAB values of sRGB primaries, black and white (D65).
 LAB = {
     (0, 0, 0): (0.0, 0.0, 0.0),
     (255, 255, 255): (100.0, 0.0, 0.0),
