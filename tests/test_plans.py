@@ -129,3 +129,12 @@ def test_shortest_path_is_a_shortest_path(spark, tables):
 ], ids=["subreddit_daily_activity", "title_views_across_hours"])
 def test_added_job_matches_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_single_sorted_file_is_in_word_order(spark, tables, scratch):
+    out = scratch("sorted-file")
+    text.word_count_sorted_job(spark, tables, output=out)
+    (path,) = spark.read.text(out).inputFiles()
+    with open(path.removeprefix("file:"), encoding="utf-8") as f:
+        words = [line.rsplit(" ", 1)[0] for line in f.read().splitlines()]
+    assert words == sorted(words, key=lambda w: w.encode("utf-8"))
