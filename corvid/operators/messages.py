@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from corvid.functions.stats import finite
 
 
+# A decimal number: optional sign, digits with an optional fraction, optional exponent.
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _number(piece) -> F.Column:
     v = piece.try_cast("double")
-    return F.when(finite(v), v)
+    return F.when(piece.rlike(DECIMAL) & finite(v), v)
 
 
 def stream_points(messages: DataFrame) -> DataFrame:

@@ -20,7 +20,14 @@ def points_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STREAM_POINTS_SQL = """
 WITH p AS (SELECT "partition", "offset", string_split(decode(value), ' ') AS f FROM xy_messages),
-n AS (SELECT "partition", "offset", TRY_CAST(f[1] AS DOUBLE) AS x, TRY_CAST(f[2] AS DOUBLE) AS y FROM p)
+n AS (
+  SELECT "partition", "offset",
+         CASE WHEN regexp_full_match(f[1], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(f[1] AS DOUBLE) END AS x,
+         CASE WHEN regexp_full_match(f[2], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(f[2] AS DOUBLE) END AS y
+  FROM p
+)
 SELECT "partition", "offset",
        CASE WHEN isfinite(x) THEN x END AS x, CASE WHEN isfinite(y) THEN y END AS y
 FROM n

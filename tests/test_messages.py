@@ -7,10 +7,11 @@ def messages(spark, *values):
 
 
 def test_points_parsing(spark):
-    df = messages(spark, "1 3", "3  4", "bad", "NaN 1", "5", "", "1 2 3", "inf 2", "-1.5e1 .5")
+    df = messages(spark, "1 3", "3  4", "bad", "NaN 1", "5", "", "1 2 3", "inf 2", "-1.5e1 .5", "1.5d 0x10",
+                  "1e999 2")
     got = [(r["x"], r["y"]) for r in ops.stream_points(df).collect()]
     assert got == [(1.0, 3.0), (3.0, None), (None, None), (None, 1.0), (5.0, None), (None, None), (1.0, 2.0),
-                   (None, 2.0), (-15.0, 0.5)]
+                   (None, 2.0), (-15.0, 0.5), (None, None), (None, 2.0)]
 
 
 def test_regression_hand_cases(spark):
