@@ -104,7 +104,9 @@ def streaming_log_load(spark: SparkSession, lines: DataFrame, checkpoint: str, t
     """Append parsed log lines with fresh UUIDs to the stored table ``table``.
 
     The table's file sink commits each batch once; a batch replayed after a failure
-    draws new ids but its earlier, uncommitted files are never read.
+    draws new ids but its earlier, uncommitted files are never read. Readers of the
+    table then see only files in the sink's log, so give a stream its own table rather
+    than one that batch loads also append to.
     """
     q = (
         log_ops.with_ids(log_ops.parse_access_log(lines))

@@ -84,3 +84,20 @@ def test_log_load_stream_into_a_table(spark, dirs):
     arrive(spark, source, [(line,)], LINE_SCHEMA)
     stored = jobs.streaming_log_load(spark, stream(), checkpoint, table, timeout=120)
     assert stored.count() == 3 and stored.select("id").distinct().count() == 3
+
+
+def test_stream_loaded_table_ignores_uncommitted_files(spark, dirs):
+    from corvid.plans.logs import create_log_table
+
+    source, checkpoint, _ = dirs
+    table = create_log_table(spark)
+    # Made-up access log line.
+    line = 'h - - [01/May/2021:00:11:56 -0400] "GET /a HTTP/1.0" 200 5'
+    arrive(spark, source, [(line,)], LINE_SCHEMA)
+    jobs.streaming_log_load(spark, read_stream_files(spark, source, LINE_SCHEMA), checkpoint, table, timeout=120)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    # A file left behind by a failed attempt, never committed to the sink's log.
+    spark.createDataFrame([("x", "h", None, "/b", 1)],
+                          "id string, host string, datetime timestamp_ntz, path string, bytes bigint").write.mode(
+        "append").parquet(location)
+    assert spark.table(table).count() == 1
