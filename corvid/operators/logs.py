@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.logs import ACCESS_LINE, log_time
 from corvid.functions.stats import pearson
+from corvid.session import materialize
 
 
 def parse_access_log(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -79,3 +80,47 @@ def approx_distinct_hosts_per_day(parsed: DataFrame, rsd: float = 0.05) -> DataF
             F.approx_count_distinct("host", rsd).cast("double").alias("hosts_estimate"),
         )
     )
+
+
+def host_sessions(parsed: DataFrame, gap_minutes: int = 30, partitions: int | None = None) -> DataFrame:
+    """(host, requests, sessions): a host's timed requests split into sessions wherever
+    more than ``gap_minutes`` pass between consecutive requests. Rows without a time
+    are left out.
+
+    Rows are range-partitioned on (host, time), so a host with a large share of the log
+    is cut into consecutive chunks on several tasks. A session starts at every
+    in-chunk gap above the limit, and at a chunk's first request unless the host's
+    previous chunk ended within the limit; the chunk boundaries come from a table with
+    one row per chunk. Both counts are summed per host without joining rows.
+    """
+    spark = parsed.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    rows = parsed.where(F.col("datetime").isNotNull() & F.col("host").isNotNull()).select("host", "datetime")
+    ranged = materialize(
+        rows.repartitionByRange(n, "host", "datetime").withColumn("chunk", F.spark_partition_id()), "session-chunks"
+    )
+    within = Window.partitionBy("chunk", "host").orderBy("datetime")
+    inner = (
+        ranged.select("host", (F.col("datetime") - F.lag("datetime").over(within)).alias("step"))
+        .where(F.col("step") > gap)
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("starts"), F.lit(0).cast("bigint").alias("requests"))
+    )
+    chunks = ranged.groupBy("host", "chunk").agg(
+        F.min("datetime").alias("first"), F.max("datetime").alias("last"), F.count(F.lit(1)).alias("rows")
+    )
+    before = F.lag("last").over(Window.partitionBy("host").orderBy("chunk"))
+    edges = (
+        chunks.select("host", "rows", (F.col("first") - before).alias("step"))
+        .groupBy("host")
+        .agg(
+            F.count(F.when(F.col("step").isNull() | (F.col("step") > gap), 1)).alias("starts"),
+            F.sum("rows").cast("bigint").alias("requests"),
+        )
+    )
+    return (
+        edges.unionByName(inner)
+        .groupBy("host")
+        .agg(F.sum("requests").cast("bigint").alias("requests"), F.sum("starts").cast("bigint").alias("sessions"))
+    )

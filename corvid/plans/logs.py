@@ -45,6 +45,11 @@ def approx_distinct_hosts_per_day(spark: SparkSession, tables_dir: str, rsd: flo
     return ops.approx_distinct_hosts_per_day(_parsed(spark, tables_dir), rsd)
 
 
+def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """(host, requests, sessions): visits per host, a new one after a quiet gap."""
+    return ops.host_sessions(_parsed(spark, tables_dir), gap_minutes)
+
+
 def create_log_table(spark: SparkSession, name: str | None = None, location: str | None = None) -> str:
     """Create an empty stored access-log table keyed by ``id``; returns its name."""
     name = name or fresh_name("access_log")
@@ -118,3 +123,11 @@ WITH p AS (SELECT path, count(*) AS requests, sum(bytes)::BIGINT AS bytes FROM (
 SELECT row_number() OVER (ORDER BY requests DESC, path ASC)::INTEGER AS rank, path, requests, bytes
 FROM p ORDER BY requests DESC, path ASC LIMIT 20
 """
+
+HOST_SESSIONS_SQL = f"""
+WITH p AS (SELECT host, datetime FROM ({PARSE_ACCESS_LOG_SQL}) WHERE datetime IS NOT NULL),
+g AS (SELECT host, datetime - lag(datetime) OVER (PARTITION BY host ORDER BY datetime) AS step FROM p)
+SELECT host, count(*) AS requests,
+       count(*) FILTER (WHERE step IS NULL OR step > INTERVAL 30 MINUTES) AS sessions
+FROM g GROUP BY host
+"""

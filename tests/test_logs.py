@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from corvid.operators import logs as ops
 
@@ -77,3 +78,38 @@ def test_top_paths_and_hourly_traffic(spark):
     assert [tuple(r) for r in ops.top_paths(parsed, 1).collect()] == [(1, "/a.gif", 3, 19650)]
     hours = {r["hour"]: (r["requests"], r["hosts"]) for r in ops.hourly_traffic(parsed).collect()}
     assert hours == {dt.datetime(2021, 5, 1, 0): (3, 2), dt.datetime(2021, 5, 1, 1): (1, 1)}
+
+
+def _brute_sessions(times, gap_seconds):
+    out = {}
+    for host, t in times:
+        out.setdefault(host, []).append(t)
+    result = {}
+    for host, ts in out.items():
+        ts.sort()
+        starts = 1 + sum(1 for a, b in zip(ts, ts[1:]) if (b - a).total_seconds() > gap_seconds)
+        result[host] = (len(ts), starts)
+    return result
+
+
+def test_host_sessions_match_brute_force_with_a_hot_host(spark):
+    rnd = random.Random(3)
+    base = dt.datetime(2021, 5, 1)
+    times = [("hot", base + dt.timedelta(minutes=rnd.choice([1, 5, 20, 31, 45, 200]) * i)) for i in range(1500)]
+    times += [(f"h{i % 17}", base + dt.timedelta(minutes=rnd.randint(0, 5000))) for i in range(600)]
+    times += [("hot", base)] * 3
+    rnd.shuffle(times)
+    parsed = spark.createDataFrame(
+        [(h, t, "/", 1) for h, t in times] + [("none", None, "/", 1)],
+        "host string, datetime timestamp_ntz, path string, bytes long",
+    ).repartition(5)
+    got = {r["host"]: (r["requests"], r["sessions"]) for r in ops.host_sessions(parsed, 30, partitions=12).collect()}
+    assert got == _brute_sessions(times, 30 * 60)
+
+
+def test_host_sessions_gap_is_strict(spark):
+    base = dt.datetime(2021, 5, 1)
+    rows = [("a", base, "/", 1), ("a", base + dt.timedelta(minutes=30), "/", 1),
+            ("a", base + dt.timedelta(minutes=60, seconds=1), "/", 1)]
+    parsed = spark.createDataFrame(rows, "host string, datetime timestamp_ntz, path string, bytes long")
+    assert [tuple(r) for r in ops.host_sessions(parsed).collect()] == [("a", 3, 2)]

@@ -126,7 +126,8 @@ def test_shortest_path_is_a_shortest_path(spark, tables):
 @pytest.mark.parametrize("job, sql", [
     (comments.subreddit_daily_activity, comments.SUBREDDIT_DAILY_ACTIVITY_SQL),
     (pages.title_views_across_hours, pages.TITLE_VIEWS_ACROSS_HOURS_SQL),
-], ids=["subreddit_daily_activity", "title_views_across_hours"])
+    (logs.host_sessions, logs.HOST_SESSIONS_SQL),
+], ids=["subreddit_daily_activity", "title_views_across_hours", "host_sessions"])
 def test_added_job_matches_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
