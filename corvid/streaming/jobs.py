@@ -10,7 +10,7 @@ from corvid.operators import messages as message_ops
 from corvid.operators import pages as page_ops
 from corvid.operators import text as text_ops
 from corvid.operators import weather as weather_ops
-from corvid.streaming.runner import DEFAULT_TIMEOUT, await_done, latest, start_updates
+from corvid.streaming.runner import DEFAULT_SNAPSHOT_EVERY, DEFAULT_TIMEOUT, await_done, latest, start_updates
 
 
 def subreddit_average_updates(comments: DataFrame) -> DataFrame:
@@ -43,10 +43,10 @@ def regression_updates(messages: DataFrame) -> DataFrame:
 
 
 def run_updates(spark: SparkSession, agg: DataFrame, keys: list[str], checkpoint: str, output: str,
-                timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                timeout: float = DEFAULT_TIMEOUT, snapshot_every: int = DEFAULT_SNAPSHOT_EVERY) -> DataFrame:
     """Run an update-mode aggregate over what is available now (resuming from
     ``checkpoint``), then return its current result."""
-    await_done(start_updates(agg, checkpoint, output), timeout)
+    await_done(start_updates(agg, checkpoint, output, keys, snapshot_every), timeout)
     return latest(spark, output, agg.schema, keys)
 
 

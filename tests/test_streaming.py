@@ -101,3 +101,27 @@ def test_stream_loaded_table_ignores_uncommitted_files(spark, dirs):
                           "id string, host string, datetime timestamp_ntz, path string, bytes bigint").write.mode(
         "append").parquet(location)
     assert spark.table(table).count() == 1
+
+
+def test_snapshots_bound_the_log_and_keep_the_result(spark, dirs):
+    from corvid.streaming.jobs import run_updates, word_count_updates
+
+    source, checkpoint, output = dirs
+    batches = [["a b", "b c"], ["c d", "a"], ["e", "a a"], ["b"], ["f g", "a"]]
+    for b in batches[:3]:
+        arrive(spark, source, [(r,) for r in b], LINE_SCHEMA)
+
+    def run():
+        stream = read_stream_files(spark, source, LINE_SCHEMA, max_files_per_trigger=1)
+        result = run_updates(spark, word_count_updates(stream), ["word"], checkpoint, output, timeout=120,
+                             snapshot_every=2)
+        return {r["word"]: r["count"] for r in result.collect()}
+
+    run()
+    for b in batches[3:]:
+        arrive(spark, source, [(r,) for r in b], LINE_SCHEMA)
+    got = run()
+    every = spark.createDataFrame([(r,) for b in batches for r in b], LINE_SCHEMA)
+    assert got == {r["word"]: r["count"] for r in text_ops.word_count(every).collect()}
+    snapshots = {f.split("/epoch=")[1].split("/")[0] for f in spark.read.parquet(f"{output}/snapshots").inputFiles()}
+    assert snapshots == {"2", "4"}
