@@ -173,3 +173,9 @@ def node_degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(
         F.sum("o").cast("bigint").alias("out_degree"), F.sum("i").cast("bigint").alias("in_degree")
     )
+
+
+def bfs_distances(edges: DataFrame, source: int, target: int | None = None, max_hops: int = 6) -> DataFrame:
+    """(node, parent, distance) from ``source`` within ``max_hops``; with ``target`` the
+    search stops after the round that first reaches it."""
+    return bfs(edges, source, max_hops=max_hops, target=target)

@@ -42,3 +42,8 @@ def regression(points: DataFrame) -> DataFrame:
         F.regr_intercept("y", "x").alias("alpha"),
         F.regr_slope("y", "x").alias("beta"),
     )
+
+
+def running_regression(points: DataFrame) -> DataFrame:
+    """(alpha, beta) over all complete points; on a stream, kept up to date per batch."""
+    return regression(points).select("alpha", "beta")

@@ -65,3 +65,9 @@ def mean_steps(steps: DataFrame) -> DataFrame:
         F.count("steps").alias("reached"),
         F.count(F.when(F.col("steps").isNull(), 1)).alias("not_reached"),
     )
+
+
+def mean_steps_to_threshold(df: DataFrame, key: str, order: list[str | Column], value: str,
+                            threshold: float) -> DataFrame:
+    """(mean_steps, reached, not_reached) of ``steps_to_threshold`` over all keys."""
+    return mean_steps(steps_to_threshold(df, key, order, value, threshold))

@@ -39,7 +39,7 @@ def hourly_max_views_updates(lines: DataFrame, col: str = "line") -> DataFrame:
 
 def regression_updates(messages: DataFrame) -> DataFrame:
     """(alpha, beta): least-squares fit over every complete point seen so far."""
-    return message_ops.regression(message_ops.stream_points(messages)).select("alpha", "beta")
+    return message_ops.running_regression(message_ops.stream_points(messages))
 
 
 def run_updates(spark: SparkSession, agg: DataFrame, keys: list[str], checkpoint: str, output: str,

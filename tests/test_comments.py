@@ -143,3 +143,15 @@ def test_daily_activity_uses_utc_days(spark):
     )
     got = {r["day"]: tuple(r)[2:] for r in ops.daily_activity(df).collect()}
     assert got == {dt.date(1970, 1, 1): (1, 1, 1.0, 1), dt.date(1970, 1, 2): (2, 1, 3.0, 1)}
+
+
+def test_mean_steps_over_uniform_draws_estimates_e(spark):
+    # 12 hashed uniform values in [0, 1) per trial; the count needed to pass 1 has mean e.
+    from corvid.operators.thresholds import mean_steps_to_threshold
+
+    draws = spark.range(20000).select(
+        (F.col("id") / 12).cast("long").alias("trial"), (F.col("id") % 12).alias("step"),
+        (F.conv(F.substring(F.md5(F.col("id").cast("string")), 1, 8), 16, 10).cast("double") / 2**32).alias("v"),
+    )
+    row = mean_steps_to_threshold(draws, "trial", ["step"], "v", 1.0).first()
+    assert abs(row["mean_steps"] - math.e) < 0.1 and row["not_reached"] < 5

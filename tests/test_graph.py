@@ -66,3 +66,8 @@ def test_parents_are_one_step_nearer(spark):
 def test_large_frontier_uses_a_shuffle_join(edges):
     got = sorted(tuple(r) for r in ops.bfs(edges, 1, max_broadcast_rows=0).collect())
     assert got == [(1, None, 0), (2, 3, 2), (3, 1, 1), (4, 2, 3), (5, 1, 1)]
+
+
+def test_bfs_distances_with_target(edges):
+    got = sorted(r["node"] for r in ops.bfs_distances(edges, 1, target=2).collect())
+    assert got == [1, 2, 3, 5]

@@ -24,3 +24,8 @@ def test_regression_hand_cases(spark):
 def test_regression_undefined(spark):
     fit = ops.regression(ops.stream_points(messages(spark, "2 3", "2 5"))).first()
     assert fit["n"] == 2 and fit["alpha"] is None and fit["beta"] is None
+
+
+def test_running_regression_columns(spark):
+    fit = ops.running_regression(ops.stream_points(messages(spark, "1 3", "2 5"))).first()
+    assert fit.asDict() == {"alpha": 1.0, "beta": 2.0}
