@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import chat, mixing, packing, sharding
+from corvid.llm import (
+    chat,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    spotsigs,
+    token_files,
+)
 from corvid.llm.tokens import tokenizer_json
-from corvid.session import materialize
+from corvid.session import fresh_path, materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +69,55 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as compressed files, and read them back."""
+    path = fresh_path(spark, "token-files")
+    tokenizer = tokenizer_json("byte_bpe_50k.json", tokenizer_dir)
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 100) -> DataFrame:
+    """The 10 nearest vectors of each vector whose id ``every`` divides."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the language of every document, after learning from three quarters of them.
+
+    Documents whose hashed id leaves the remainder 2 by 4 are held out of training.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    hashed = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8"))
+    docs = docs.select("doc_id", "text", "lang", (hashed % 4 == 2).alias("held_out"))
+    model = language.train(language.labelled_passages(docs.where("not held_out")))
+    found = language.identify(docs.drop("lang"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint all documents and compare them with edited texts and their successors."""
+    return spotsigs.edited_likeness(_table(spark, tables_dir, "documents"))
+
+
+def train_secret_model(docs: DataFrame) -> secret_scan.SecretModel:
+    """A model for credentials, trained on made-up findings in the prose of ``docs``."""
+    return secret_scan.train(secret_scan.labelled_findings(docs), secret_scan.common_words(docs))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the documents hold credentials; the credentials themselves are only hashed."""
+    docs = _table(spark, tables_dir, "documents")
+    found = secret_scan.find_secrets(docs, train_secret_model(docs))
+    return found.select(
+        "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability"
+    )
