@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvid.llm.sampling import hashed_sample
+
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 # Words remembered per worker: about 150 bytes each.
@@ -91,7 +93,7 @@ def scorer(model: LanguageModel) -> Scorer:
 def labelled_passages(docs: DataFrame, rows: int = 3000, words: int = 100) -> list[tuple[str, str]]:
     """A bounded sample to learn from: (passage, language) of up to ``rows`` documents.
 
-    Documents are drawn by a hash of their text; from each comes one run of 3 to ``words``
+    Documents are drawn by a hash of their id; from each comes one run of 3 to ``words``
     words that starts anywhere. Rows without text or lang are passed over.
     """
     split = F.split("text", r"\s+")
@@ -100,8 +102,7 @@ def labelled_passages(docs: DataFrame, rows: int = 3000, words: int = 100) -> li
     start = F.pmod(F.shiftright(draw, 24), F.greatest(F.lit(1), F.size(split) - length + 1)) + 1
     passage = F.array_join(F.slice(split, start.cast("int"), length.cast("int")), " ")
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    drawn = known.select("text", "lang", draw.alias("_draw")).orderBy("_draw", "lang").limit(rows)
-    return [(r[0], r[1]) for r in drawn.select(passage, "lang").collect()]
+    return [(r[0], r[1]) for r in hashed_sample(known, rows).select(passage, "lang").collect()]
 
 
 def train(

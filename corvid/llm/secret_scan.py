@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvid.llm.sampling import hashed_sample
+
 RUN = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}"
 NAMED = r"(?:passw(?:or)?d|secret|token|api_?key|credential)"
 ASSIGNED = rf"""(?i){NAMED}["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"']{{6,}})"""
@@ -59,8 +61,7 @@ def _features(findings: DataFrame, words: Sequence[str]) -> DataFrame:
 
 def common_words(docs: DataFrame, rows: int = 500, words: int = 3000) -> list[str]:
     """The most frequent words of three letters or more in ``rows`` documents."""
-    some = docs.where("text is not null").select("text", F.xxhash64("text").alias("_draw")).orderBy("_draw").limit(rows)
-    split = some.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
+    split = hashed_sample(docs, rows).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
     top = split.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
     return sorted(r[0] for r in top.collect()) or ["the"]
 
@@ -72,7 +73,7 @@ def labelled_findings(docs: DataFrame, rows: int = 500) -> DataFrame:
     of the usual shapes (label 1) and harmless strings that resemble them (label 0) take
     a place in the text. Returns before, value, after and label.
     """
-    some = docs.where("length(text) > 0").select("text", F.xxhash64("text").alias("_draw")).orderBy("_draw").limit(rows)
+    some = hashed_sample(docs, rows).where("length(text) > 0").select("text", F.xxhash64("text").alias("_draw"))
     secret, harmless = _shapes()
     shape = F.explode(
         F.array(
