@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from corvid.llm.bagminhash import GOLDEN, mix, signatures
 from corvid.session import materialize
 
-BANDS, ROWS = 20, 5
+# At a similarity of 0.8 a pair shares a band in 99.6% of cases, at 0.5 in 5%: long bands
+# keep groups of texts that are merely related from proposing all their pairs.
+BANDS, ROWS = 48, 10
 SLICE = 256  # texts handled at a time; their number needs 8 bits beside a shingle's hash
 
 
@@ -131,8 +133,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     and repeated ids are kept. Other columns are not read.
 
     Equal texts are one text for all the work. In a bucket of proposals every text is held
-    against the bucket's first; only texts unlike it are then held against the others, so
-    a large group of copies costs one comparison for each, and no link is lost.
+    against the bucket's first. Texts that no chain of near-duplicates joins by then are
+    held against one another. So a large group costs a few comparisons for each text, and
+    every proposed pair is either compared or already in one class.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     signed = materialize(rows.mapInArrow(run, "doc_id long, id binary, keys array<long>"), "signatures")
     distinct = signed.groupBy("id").agg(F.any_value("keys").alias("keys"))
     buckets = distinct.select("id", F.explode("keys").alias("key"))
-    first = buckets.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Hashed with the key, so that a group meets another first text in every band.
+    first = buckets.groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("id", "key").alias("draw"), "id"))["id"].alias("first"), F.count("*").alias("n")
+    ).where("n > 1")
     shared = materialize(buckets.join(first, "key").where("id != first"), "buckets")
     pairs = shared.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
 
@@ -154,19 +160,20 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     texts = materialize(rows.join(involved, "id", "left_semi").select("id", "text").groupBy("id").agg(F.any_value("text").alias("text")), "texts")
     checked = materialize(_confirm(pairs, texts, words, similarity), "checked")
 
-    apart = shared.where("n > 2").join(
-        checked.where("not near").select(F.col("a").alias("id"), F.col("b").alias("first")), ["id", "first"]
+    near = checked.where("near").select("a", "b")
+    placed = shared.where("n > 2").join(components(near), "id", "left").select(
+        "key", "id", F.coalesce("root", "id").alias("root")
     )
-    others = shared.select("key", F.col("id").alias("other"))
+    split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split")
+    apart = placed.join(split, "key").select("key", "id", "root")
+    others = apart.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
     left = (
-        apart.join(others, "key")
-        .where("id != other")
+        apart.join(others, (apart["key"] == others["key"]) & (F.col("root") < F.col("other_root")))
         .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
         .distinct()
     )
-    linked = checked.union(_confirm(left, texts, words, similarity)).where("near").select("a", "b")
+    roots = components(near.union(_confirm(left, texts, words, similarity).where("near").select("a", "b")))
 
-    roots = components(linked)
     members = signed.select("doc_id", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     classes = members.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return members.join(classes, "root").select(

@@ -96,7 +96,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     characters (rounded down) gives way to as many first characters of the next document
     by doc_id, or all it has; the last document is followed by the first. Returns doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited (likeness to the
-    edited text) and near_next (to the next document's text).
+    edited text), near_next (to the next document's text) and next_id.
 
     A null text is empty, a null doc_id comes first. Rows that repeat both doc_id and text
     are one document: each gets the same result. Other rows of one doc_id come in an
@@ -111,6 +111,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     placed = keyed.join(order, "key")
     heads = placed.select(
         F.col("before_key").alias("key"),
+        F.col("doc_id").alias("next_id"),
         F.substring("text", F.lit(1), F.expr("before_chars div 2").cast("int")).alias("head"),
         signatures(F.col("text")).alias("next"),
         F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))).alias("_copy"),
@@ -123,6 +124,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         F.concat(F.substring("text", F.lit(1), size - half), "head").alias("edited"),
         signatures(F.col("text")).alias("own"),
         "next",
+        "next_id",
     )
     signed = both.withColumn("changed", signatures(F.col("edited")))
     return signed.select(
@@ -133,4 +135,5 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         fingerprint(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"),
+        "next_id",
     )
