@@ -58,7 +58,7 @@ def relative_score(df: DataFrame, key: str = "subreddit", value: str = "score",
     partition otherwise.
     """
     out = _relative(df, _positive_means(df, key, value), key, value, author)
-    return out.orderBy(F.desc("relative_score")) if sort else out
+    return out.orderBy(F.desc("relative_score"), "author") if sort else out
 
 
 def relative_score_broadcast(df: DataFrame, key: str = "subreddit", value: str = "score", author: str = "author",
@@ -68,7 +68,7 @@ def relative_score_broadcast(df: DataFrame, key: str = "subreddit", value: str =
     the join falls back to a shuffle join. Groups with a mean <= 0 are dropped."""
     means, _ = broadcast_if_small(_positive_means(df, key, value), max_rows)
     out = _relative(df, means, key, value, author)
-    return out.orderBy(F.desc("relative_score")) if sort else out
+    return out.orderBy(F.desc("relative_score"), "author") if sort else out
 
 
 def score_summary(df: DataFrame, key: str = "subreddit", value: str = "score", author: str = "author") -> DataFrame:
@@ -89,9 +89,10 @@ def score_summary(df: DataFrame, key: str = "subreddit", value: str = "score", a
     )
 
 
-def approx_distinct_authors(df: DataFrame, key: str = "subreddit", author: str = "author", rsd: float = 0.05) -> DataFrame:
-    """(key, authors_estimate): HyperLogLog++ count of distinct non-null authors per group."""
-    return df.groupBy(key).agg(F.approx_count_distinct(author, rsd).cast("double").alias("authors_estimate"))
+def approx_distinct_authors(df: DataFrame, key: str = "subreddit", author: str = "author", lg_k: int = 12) -> DataFrame:
+    """(key, authors_estimate): distinct non-null authors per group, by a sketch of
+    2**lg_k registers."""
+    return df.groupBy(key).agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(author, lg_k)), F.lit(0)).cast("double").alias("authors_estimate"))
 
 
 def approx_score_quantiles(df: DataFrame, key: str = "subreddit", value: str = "score",

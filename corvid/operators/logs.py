@@ -47,11 +47,15 @@ def traffic_correlation(traffic: DataFrame) -> DataFrame:
     )
 
 
+# Taken off the wall-clock time: truncation would pass through the session's time zone.
+HOUR = "datetime - make_dt_interval(0, 0, minute(datetime), extract(second FROM datetime))"
+
+
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """(hour, requests, bytes, hosts) per wall-clock hour; rows without a time are left out."""
     return (
         parsed.where(F.col("datetime").isNotNull())
-        .groupBy(F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("hour"))
+        .groupBy(F.expr(HOUR).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.sum("bytes").cast("bigint").alias("bytes"),
@@ -70,14 +74,15 @@ def top_paths(parsed: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "path", "requests", "bytes")
 
 
-def approx_distinct_hosts_per_day(parsed: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """(day, requests, hosts_estimate) per calendar day of the wall-clock time."""
+def approx_distinct_hosts_per_day(parsed: DataFrame, lg_k: int = 12) -> DataFrame:
+    """(day, requests, hosts_estimate) per calendar day of the wall-clock time; a sketch of
+    2**lg_k registers estimates the hosts."""
     return (
         parsed.where(F.col("datetime").isNotNull())
         .groupBy(F.to_date("datetime").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.approx_count_distinct("host", rsd).cast("double").alias("hosts_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).cast("double").alias("hosts_estimate"),
         )
     )
 

@@ -105,10 +105,10 @@ def hourly_views_by_language(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_titles(df: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """(hour, lang, titles_estimate): HyperLogLog++ count of distinct titles."""
+def approx_distinct_titles(df: DataFrame, lg_k: int = 12) -> DataFrame:
+    """(hour, lang, titles_estimate): distinct titles by a sketch of 2**lg_k registers."""
     return df.groupBy("hour", "lang").agg(
-        F.approx_count_distinct("title", rsd).cast("double").alias("titles_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("title", lg_k)).cast("double").alias("titles_estimate")
     )
 
 

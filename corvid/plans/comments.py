@@ -76,7 +76,7 @@ def _read_relative(spark: SparkSession, path: str) -> DataFrame:
             F.variant_get(v, "$[0]", "double").alias("relative_score"),
             F.variant_get(v, "$[1]", "string").alias("author"),
         )
-        .orderBy(F.desc("relative_score"))
+        .orderBy(F.desc("relative_score"), "author")
     )
 
 
@@ -179,9 +179,9 @@ WHERE w <> '' GROUP BY lower(w)
 """
 
 
-def approx_distinct_authors_per_subreddit(spark: SparkSession, tables_dir: str, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_authors_per_subreddit(spark: SparkSession, tables_dir: str, lg_k: int = 12) -> DataFrame:
     """Estimated number of distinct authors per subreddit (HyperLogLog++)."""
-    return ops.approx_distinct_authors(comments(spark, tables_dir), rsd=rsd)
+    return ops.approx_distinct_authors(comments(spark, tables_dir), lg_k=lg_k)
 
 
 def approx_score_quantiles_per_subreddit(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

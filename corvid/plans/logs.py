@@ -40,9 +40,9 @@ def top_paths(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return ops.top_paths(_parsed(spark, tables_dir), k)
 
 
-def approx_distinct_hosts_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_hosts_per_day(spark: SparkSession, tables_dir: str, lg_k: int = 12) -> DataFrame:
     """(day, requests, hosts_estimate) per day."""
-    return ops.approx_distinct_hosts_per_day(_parsed(spark, tables_dir), rsd)
+    return ops.approx_distinct_hosts_per_day(_parsed(spark, tables_dir), lg_k)
 
 
 def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:

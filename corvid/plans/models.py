@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,13 @@ def colour_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def colour_split(spark: SparkSession, tables_dir: str, fraction: float = 0.75, seed: int = 42) -> DataFrame:
-    """Every colour sample with a repeatable random 'train'/'validation' label."""
-    return ops.train_validation_split(table(spark, tables_dir, "colours"), fraction, seed).select(
+    """Every colour sample with a repeatable random 'train'/'validation' label.
+
+    A row draws by its place in its file, so the split doesn't depend on how Spark cuts
+    the files into tasks."""
+    place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
+    samples = table(spark, tables_dir, "colours").select("*", place.alias("place"))
+    return ops.train_validation_split(samples, fraction, seed, key="place").select(
         "R", "G", "B", "word", "split"
     )
 
@@ -124,6 +130,17 @@ def default_model_dir(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/models/tmax"
 
 
+def _is_saved(spark: SparkSession, model_dir: str) -> bool:
+    """Whether there is a model; any fault other than a missing folder is raised."""
+    try:
+        spark.read.text(f"{model_dir}/metadata")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def weather_tomorrow_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          rounds: int = 100, seed: int = 42) -> DataFrame:
     """Load the saved temperature model and predict tomorrow's tmax for every station.
@@ -133,14 +150,10 @@ def weather_tomorrow_job(spark: SparkSession, tables_dir: str, model_dir: str |
     """
     if model_dir is None:
         model_dir = default_model_dir(spark)
-        try:
-            model = PipelineModel.load(model_dir)
-        except Exception:  # nothing saved yet
+        if not _is_saved(spark, model_dir):
             weather_train_job(spark, f"{tables_dir.rstrip('/')}/tmax_daily.parquet", model_dir, fmt="parquet",
                               rounds=rounds, seed=seed)
-            model = PipelineModel.load(model_dir)
-    else:
-        model = PipelineModel.load(model_dir)
+    model = PipelineModel.load(model_dir)
     return forecast_next_day(model, table(spark, tables_dir, "tmax_daily"))
 
 

@@ -74,9 +74,9 @@ def hourly_views_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.hourly_views_by_language(_parsed(spark, tables_dir))
 
 
-def approx_distinct_titles_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_titles_per_hour(spark: SparkSession, tables_dir: str, lg_k: int = 12) -> DataFrame:
     """Estimated number of distinct titles per hour and language."""
-    return ops.approx_distinct_titles(_parsed(spark, tables_dir), rsd)
+    return ops.approx_distinct_titles(_parsed(spark, tables_dir), lg_k)
 
 
 PARSE_PAGECOUNTS_SQL = f"""

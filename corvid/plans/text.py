@@ -20,8 +20,9 @@ def _write_counts(counts: DataFrame, out: str, sep: str) -> None:
 
 
 def _read_counts(spark: SparkSession, out: str, sep: str) -> DataFrame:
-    # The count is the digits after the last separator; a word never contains it.
-    pattern = f"^(.*){sep}([0-9]+)$"
+    # The count is the digits after the last separator; a word never contains it, but may
+    # hold characters that a plain "." does not match.
+    pattern = rf"(?s)^(.*){sep}([0-9]+)\z"
     v = F.col("value")
     return spark.read.text(out).select(
         F.regexp_extract(v, pattern, 1).alias("word"),

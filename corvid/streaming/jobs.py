@@ -43,33 +43,35 @@ def regression_updates(messages: DataFrame) -> DataFrame:
 
 
 def run_updates(spark: SparkSession, agg: DataFrame, keys: list[str], checkpoint: str, output: str,
-                timeout: float = DEFAULT_TIMEOUT, snapshot_every: int = DEFAULT_SNAPSHOT_EVERY) -> DataFrame:
+                timeout: float | None = None, snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+                partial: bool = False) -> DataFrame:
     """Run an update-mode aggregate over what is available now (resuming from
-    ``checkpoint``), then return its current result."""
-    await_done(start_updates(agg, checkpoint, output, keys, snapshot_every), timeout)
+    ``checkpoint``), then return its current result. See ``await_done`` for ``timeout``
+    and ``partial``."""
+    await_done(start_updates(agg, checkpoint, output, keys, snapshot_every), timeout, partial)
     return latest(spark, output, agg.schema, keys)
 
 
 def streaming_subreddit_average(spark: SparkSession, comments: DataFrame, checkpoint: str, output: str,
-                                timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                                timeout: float | None = None) -> DataFrame:
     """Mean score per subreddit over a comment stream."""
     return run_updates(spark, subreddit_average_updates(comments), ["subreddit"], checkpoint, output, timeout)
 
 
 def streaming_word_count(spark: SparkSession, lines: DataFrame, checkpoint: str, output: str,
-                         timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                         timeout: float | None = None) -> DataFrame:
     """Word counts over a stream of text lines."""
     return run_updates(spark, word_count_updates(lines), ["word"], checkpoint, output, timeout)
 
 
 def streaming_host_traffic(spark: SparkSession, lines: DataFrame, checkpoint: str, output: str,
-                           timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                           timeout: float | None = None) -> DataFrame:
     """Per-host request count and bytes over a stream of log lines."""
     return run_updates(spark, host_traffic_updates(lines), ["host"], checkpoint, output, timeout)
 
 
 def streaming_hourly_max_views(spark: SparkSession, lines: DataFrame, checkpoint: str, output: str,
-                               timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                               timeout: float | None = None) -> DataFrame:
     """Hourly maximum views of English content pages over a stream of page counts."""
     return run_updates(spark, hourly_max_views_updates(lines), ["hour"], checkpoint, output, timeout)
 
@@ -77,12 +79,12 @@ def streaming_hourly_max_views(spark: SparkSession, lines: DataFrame, checkpoint
 def streaming_regression(spark: SparkSession, messages: DataFrame, checkpoint: str, output: str,
                          timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """Intercept and slope over a topic of ``"x y"`` messages, re-emitted after every
-    batch; returns the latest (alpha, beta)."""
-    return run_updates(spark, regression_updates(messages), [], checkpoint, output, timeout)
+    batch; returns the latest (alpha, beta) after at most ``timeout`` seconds."""
+    return run_updates(spark, regression_updates(messages), [], checkpoint, output, timeout, partial=True)
 
 
 def streaming_weather_etl(spark: SparkSession, observations: DataFrame, checkpoint: str, output: str,
-                          timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                          timeout: float | None = None) -> DataFrame:
     """Append good Canadian maximum temperatures from arriving observation files to
     ``output`` as gzip JSON; the file sink's log keeps every row exactly once."""
     q = (
@@ -100,7 +102,7 @@ def streaming_weather_etl(spark: SparkSession, observations: DataFrame, checkpoi
 
 
 def streaming_log_load(spark: SparkSession, lines: DataFrame, checkpoint: str, table: str,
-                       timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                       timeout: float | None = None) -> DataFrame:
     """Append parsed log lines with fresh UUIDs to the stored table ``table``.
 
     The table's file sink commits each batch once; a batch replayed after a failure

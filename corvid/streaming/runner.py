@@ -66,19 +66,26 @@ def write_updates(agg: DataFrame, sink: str = "console", checkpoint: str | None
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     query = w.start()
-    await_done(query, timeout)
+    await_done(query, timeout, partial=True)
     return query
 
 
-def await_done(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT) -> None:
-    """Wait at most ``timeout`` seconds, then stop the query; re-raise its failure."""
+def await_done(query: StreamingQuery, timeout: float | None = None, partial: bool = False) -> None:
+    """Wait until the query has read everything; re-raise its failure.
+
+    A run that takes longer than ``timeout`` seconds is stopped. That is an error, because
+    its result is incomplete, unless the caller asks for a ``partial`` one. The next run
+    from the same checkpoint goes on where this one stopped.
+    """
     try:
-        query.awaitTermination(timeout)
+        ended = query.awaitTermination() if timeout is None else query.awaitTermination(timeout)
     finally:
         if query.isActive:
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if ended is False and not partial:
+        raise TimeoutError(f"the stream was stopped after {timeout} s, before it had read everything")
 
 
 def _latest_snapshot(spark: SparkSession, output: str, upto: int | None) -> int:

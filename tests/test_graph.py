@@ -2,13 +2,14 @@ import pytest
 
 from corvid.operators import graph as ops
 
-# The recorded example: 1→3, 1→5, 2→4, 3→2, 3→5, 4→3, 6→1, 6→5.
-RECORDED = ["1: 3 5", "2: 4", "3: 2 5", "4: 3", "5:", "6: 1 5"]
+# A hub (1), a self-loop (2), a node with two equally near parents (7), and one that
+# nothing leads to (9).
+LINES = ["1: 2 4 8", "2: 2 7", "4: 7", "7: 5", "8:", "9: 1"]
 
 
 @pytest.fixture()
 def edges(spark):
-    return ops.adjacency_to_edges(spark.createDataFrame([(r,) for r in RECORDED], "line string"))
+    return ops.adjacency_to_edges(spark.createDataFrame([(r,) for r in LINES], "line string"))
 
 
 def test_adjacency_lines(spark):
@@ -17,22 +18,22 @@ def test_adjacency_lines(spark):
     assert got == [(1, 3), (1, 3), (1, 4), (7, 7), (10000000000001, 2)]
 
 
-def test_bfs_recorded_case(edges):
+def test_bfs_with_tied_parents(edges):
     got = sorted(tuple(r) for r in ops.bfs(edges, 1).collect())
-    assert got == [(1, None, 0), (2, 3, 2), (3, 1, 1), (4, 2, 3), (5, 1, 1)]
+    assert got == [(1, None, 0), (2, 1, 1), (4, 1, 1), (5, 7, 3), (7, 2, 2), (8, 1, 1)]
 
 
 def test_paths(edges):
-    assert [r["node"] for r in ops.shortest_path(edges, 1, 4).collect()] == [1, 3, 2, 4]
-    assert [r["node"] for r in ops.shortest_path(edges, 6, 4).collect()] == [6, 1, 3, 2, 4]
-    assert ops.shortest_path(edges, 1, 6).collect() == []
-    assert [tuple(r) for r in ops.shortest_path(edges, 3, 3).collect()] == [(0, 3)]
-    assert ops.shortest_path(edges, 1, 4, max_hops=2).collect() == []
+    assert [r["node"] for r in ops.shortest_path(edges, 1, 5).collect()] == [1, 2, 7, 5]
+    assert [r["node"] for r in ops.shortest_path(edges, 9, 5).collect()] == [9, 1, 2, 7, 5]
+    assert ops.shortest_path(edges, 1, 9).collect() == []
+    assert [tuple(r) for r in ops.shortest_path(edges, 2, 2).collect()] == [(0, 2)]
+    assert ops.shortest_path(edges, 1, 5, max_hops=2).collect() == []
 
 
 def test_search_stops_after_reaching_the_target(edges):
-    got = sorted(r["node"] for r in ops.bfs(edges, 1, target=3).collect())
-    assert got == [1, 3, 5]
+    got = sorted(r["node"] for r in ops.bfs(edges, 1, target=4).collect())
+    assert got == [1, 2, 4, 8]
 
 
 def test_snapshots(edges):
@@ -40,15 +41,16 @@ def test_snapshots(edges):
     by_round = {}
     for i, node, _, _ in rows:
         by_round.setdefault(i, set()).add(node)
-    assert by_round == {0: {1, 3, 5}, 1: {1, 2, 3, 5}, 2: {1, 2, 3, 4, 5}, 3: {1, 2, 3, 4, 5}}
+    assert by_round == {
+        0: {1, 2, 4, 8}, 1: {1, 2, 4, 7, 8}, 2: {1, 2, 4, 5, 7, 8}, 3: {1, 2, 4, 5, 7, 8}}
 
 
 def test_reachable_histogram_and_degrees(edges):
-    assert sorted(tuple(r) for r in ops.reachable_nodes(edges, 6).collect()) == [
-        (1, 1), (2, 3), (3, 2), (4, 4), (5, 1), (6, 0)]
-    assert sorted(tuple(r) for r in ops.hop_distance_histogram(edges, 1).collect()) == [(0, 1), (1, 2), (2, 1), (3, 1)]
+    assert sorted(tuple(r) for r in ops.reachable_nodes(edges, 9).collect()) == [
+        (1, 1), (2, 2), (4, 2), (5, 4), (7, 3), (8, 2), (9, 0)]
+    assert sorted(tuple(r) for r in ops.hop_distance_histogram(edges, 1).collect()) == [(0, 1), (1, 3), (2, 1), (3, 1)]
     degrees = {r["node"]: (r["out_degree"], r["in_degree"]) for r in ops.node_degrees(edges).collect()}
-    assert degrees == {1: (2, 1), 2: (1, 1), 3: (2, 2), 4: (1, 1), 5: (0, 3), 6: (2, 0)}
+    assert degrees == {1: (3, 1), 2: (2, 2), 4: (1, 1), 5: (0, 1), 7: (1, 2), 8: (0, 1), 9: (1, 0)}
 
 
 def test_parents_are_one_step_nearer(spark):
@@ -65,9 +67,9 @@ def test_parents_are_one_step_nearer(spark):
 
 def test_large_frontier_uses_a_shuffle_join(edges):
     got = sorted(tuple(r) for r in ops.bfs(edges, 1, max_broadcast_rows=0).collect())
-    assert got == [(1, None, 0), (2, 3, 2), (3, 1, 1), (4, 2, 3), (5, 1, 1)]
+    assert got == [(1, None, 0), (2, 1, 1), (4, 1, 1), (5, 7, 3), (7, 2, 2), (8, 1, 1)]
 
 
 def test_bfs_distances_with_target(edges):
     got = sorted(r["node"] for r in ops.bfs_distances(edges, 1, target=2).collect())
-    assert got == [1, 2, 3, 5]
+    assert got == [1, 2, 4, 8]
