@@ -23,6 +23,7 @@ from corvid.session import materialize
 # At a similarity of 0.8 a pair shares a band in 99.6% of cases, at 0.5 in 5%: long bands
 # keep groups of texts that are merely related from proposing all their pairs.
 BANDS, ROWS = 48, 10
+SKETCH = 256  # bits
 SLICE = 256  # texts handled at a time; their number needs 8 bits beside a shingle's hash
 
 
@@ -47,8 +48,12 @@ def shingles(texts: Sequence[str | None], words: int = 5) -> tuple[np.ndarray, n
     return ordered[edges], np.diff(np.append(edges, len(ordered)))
 
 
-def band_keys(texts: Sequence[str | None], words: int) -> np.ndarray:
-    """One 64-bit key per text and band; equal keys propose a pair."""
+def band_keys(texts: Sequence[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit key per text and band, and a sketch of each text.
+
+    Equal keys propose a pair. A sketch keeps one bit of each of the first SKETCH places of the
+    signature; places that differ agree in it half the time.
+    """
     found, counts = shingles(texts, words)
     owner = (found >> np.uint64(56)).astype(np.int64)
     element = found & np.uint64((1 << 56) - 1)
@@ -56,7 +61,20 @@ def band_keys(texts: Sequence[str | None], words: int) -> np.ndarray:
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), 1))
     for row in range(ROWS):
         keys = mix(keys + bits[:, row::ROWS] * GOLDEN)
-    return keys.view(np.int64)
+    odd = (mix(bits[:, :SKETCH]) & np.uint64(1)).astype(np.uint8)
+    return keys.view(np.int64), np.packbits(odd, axis=1).view(np.int64)
+
+
+def _may_be_near(left: str, right: str, similarity: float) -> Column:
+    """Whether two sketches leave it possible that their texts reach ``similarity``.
+
+    The bound lies five standard deviations beyond the bits expected to differ there, so
+    one near pair in three million is lost.
+    """
+    share = (1 - similarity) / 2
+    most = SKETCH * share + 5 * (SKETCH * share * (1 - share)) ** 0.5
+    differ = [F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH // 64)]
+    return sum(differ[1:], differ[0]) <= most
 
 
 def overlaps(left: Sequence[str], right: Sequence[str], words: int) -> np.ndarray:
@@ -135,18 +153,19 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     Equal texts are one text for all the work. In a bucket of proposals every text is held
     against the bucket's first. Texts that no chain of near-duplicates joins by then are
     held against one another. So a large group costs a few comparisons for each text, and
-    every proposed pair is either compared or already in one class.
+    every proposed pair is compared, ruled out by its sketches, or already in one class.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 rows = batch.slice(at, SLICE)
-                keys = pa.array(list(band_keys(rows.column(2).to_pylist(), words)), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:2], keys], names=["doc_id", "id", "keys"])
+                found = band_keys(rows.column(2).to_pylist(), words)
+                lists = [pa.array(list(f), pa.list_(pa.int64())) for f in found]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], *lists], names=["doc_id", "id", "keys", "sketch"])
 
     rows = docs.select("doc_id", _text_id("text").alias("id"), "text")
-    signed = materialize(rows.mapInArrow(run, "doc_id long, id binary, keys array<long>"), "signatures")
+    signed = materialize(rows.mapInArrow(run, "doc_id long, id binary, keys array<long>, sketch array<long>"), "signatures")
     distinct = signed.groupBy("id").agg(F.any_value("keys").alias("keys"))
     buckets = distinct.select("id", F.explode("keys").alias("key"))
     # Hashed with the key, so that a group meets another first text in every band.
@@ -154,7 +173,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
         F.min(F.struct(F.xxhash64("id", "key").alias("draw"), "id"))["id"].alias("first"), F.count("*").alias("n")
     ).where("n > 1")
     shared = materialize(buckets.join(first, "key").where("id != first"), "buckets")
-    pairs = shared.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    sketches = signed.groupBy("id").agg(F.any_value("sketch").alias("sketch"))
+    pairs = (
+        shared.select("id", "first")
+        .distinct()
+        .join(sketches, "id")
+        .join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("first_sketch")), "first")
+        .where(_may_be_near("sketch", "first_sketch", similarity))
+        .select(F.col("id").alias("a"), F.col("first").alias("b"))
+    )
 
     involved = shared.select("id").union(shared.select("first")).distinct()
     texts = materialize(rows.join(involved, "id", "left_semi").select("id", "text").groupBy("id").agg(F.any_value("text").alias("text")), "texts")
@@ -165,10 +192,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
         "key", "id", F.coalesce("root", "id").alias("root")
     )
     split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split")
-    apart = placed.join(split, "key").select("key", "id", "root")
-    others = apart.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    apart = placed.join(split, "key").join(sketches, "id").select("key", "id", "root", "sketch")
+    others = apart.toDF("other_key", "other", "other_root", "other_sketch")
+    different = (F.col("key") == F.col("other_key")) & (F.col("root") < F.col("other_root"))
     left = (
-        apart.join(others, (apart["key"] == others["key"]) & (F.col("root") < F.col("other_root")))
+        apart.join(others, different & _may_be_near("sketch", "other_sketch", similarity))
         .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
         .distinct()
     )
