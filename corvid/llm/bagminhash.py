@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+DRAWS = 1 << 15  # points drawn at a time, over all elements
 
 
 def _turn(number: int) -> np.uint64:
@@ -49,17 +50,21 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, owner
     time = np.zeros(len(owner))
     turn = 0
     while len(owner):
-        turn += 1
-        draw = mix(seed + _turn(turn))
-        time = time - np.log(((draw >> np.uint64(24)).astype(np.float64) + 0.5) / 2.0**40) / width
-        place = owner * size + ((draw & np.uint64(0xFFFFFF)) * np.uint64(size) >> np.uint64(24)).astype(np.int64)
-        high = low > 0
-        if high.any():  # in strip 0 every point lies below the weight
-            level = low + width * (mix(draw) >> np.uint64(11)).astype(np.float64) / 2.0**53
-            kept = ~high | (level < weight)
-            np.minimum.at(flat, place[kept], time[kept])
+        # A few elements left have many points to go: they draw several at once.
+        turns = min(64, max(1, DRAWS // len(owner)))
+        draw = mix(seed[:, None] + GOLDEN * np.arange(turn + 1, turn + turns + 1, dtype=np.uint64))
+        turn += turns
+        waits = -np.log(((draw >> np.uint64(24)).astype(np.float64) + 0.5) / 2.0**40) / width[:, None]
+        waits[:, 0] += time
+        times = np.cumsum(waits, axis=1)
+        time = times[:, -1]
+        place = owner[:, None] * size + ((draw & np.uint64(0xFFFFFF)) * np.uint64(size) >> np.uint64(24)).astype(np.int64)
+        if low.any():  # in strip 0 every point lies below the weight
+            level = low[:, None] + width[:, None] * (mix(draw) >> np.uint64(11)).astype(np.float64) / 2.0**53
+            kept = (low == 0)[:, None] | (level < weight[:, None])
+            np.minimum.at(flat, place[kept], times[kept])
         else:
-            np.minimum.at(flat, place, time)
+            np.minimum.at(flat, place.ravel(), times.ravel())
         going = time < lowest.max(1)[owner]
         if not going.all():
             owner, seed, low, width, weight, time = (
