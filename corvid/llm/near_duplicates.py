@@ -25,6 +25,7 @@ from corvid.session import materialize
 BANDS, ROWS = 48, 10
 SKETCH = 256  # bits
 SLICE = 256  # texts handled at a time; their number needs 8 bits beside a shingle's hash
+MAX_SHINGLES = 6_000_000  # remembered by a task that compares texts
 
 
 def shingles(texts: Sequence[str | None], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +78,38 @@ def _may_be_near(left: str, right: str, similarity: float) -> Column:
     return sum(differ[1:], differ[0]) <= most
 
 
-def overlaps(left: Sequence[str], right: Sequence[str], words: int) -> np.ndarray:
-    """Multiset Jaccard similarity of the shingles of each pair of texts."""
-    (a, in_a), (b, in_b) = shingles(left, words), shingles(right, words)
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    def owner(keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(56)).astype(np.int64)
+class Overlaps:
+    """Multiset Jaccard similarities of texts; remembers the shingles of the texts it has seen.
 
-    common = np.bincount(owner(a[at_a]), np.minimum(in_a[at_a], in_b[at_b]), len(left))
-    return common / (np.bincount(owner(a), in_a, len(left)) + np.bincount(owner(b), in_b, len(left)) - common)
+    In a group of related texts each one is compared many times, but cut up only once.
+    """
+
+    def __init__(self, words: int):
+        self.words, self.held = words, 0
+        self.known: dict[bytes, tuple[np.ndarray, np.ndarray, int]] = {}
+
+    def learn(self, texts: dict[bytes, str]) -> None:
+        """Keep the shingles of up to 256 ``texts``, by id."""
+        found, counts = shingles(list(texts.values()), self.words)
+        starts = np.searchsorted(found, np.arange(1, len(texts), dtype=np.uint64) << np.uint64(56))
+        element = found & np.uint64((1 << 56) - 1)
+        for name, a, b in zip(texts, np.split(element, starts), np.split(counts, starts), strict=True):
+            self.known[name] = a.copy(), b.copy(), int(b.sum())
+        self.held += len(found)
+
+    def forget(self) -> None:
+        """Start anew once the shingles held take about 100 MB."""
+        if self.held > MAX_SHINGLES:
+            self.known.clear()
+            self.held = 0
+
+    def __call__(self, left: bytes, right: bytes) -> float:
+        (a, in_a, size_a), (b, in_b, size_b) = self.known[left], self.known[right]
+        if len(a) < len(b):
+            a, in_a, b, in_b = b, in_b, a, in_a
+        at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+        common = int(np.minimum(in_a[at], in_b)[a[at] == b].sum())
+        return common / (size_a + size_b - common)
 
 
 def _text_id(text: str | Column) -> Column:
@@ -97,11 +121,18 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
     """Add to each pair (a, b) of text ids whether the texts are near-duplicates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overlap = Overlaps(words)
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                rows = batch.slice(at, SLICE)
-                near = overlaps(rows.column(2).to_pylist(), rows.column(3).to_pylist(), words) >= similarity
-                yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(near)], names=["a", "b", "near"])
+            for at in range(0, batch.num_rows, SLICE // 2):
+                rows = batch.slice(at, SLICE // 2)
+                pairs = list(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True))
+                overlap.forget()
+                places = {name: (row, side) for row, pair in enumerate(pairs) for side, name in enumerate(pair)}
+                new = places.keys() - overlap.known.keys()
+                if new:
+                    overlap.learn({name: rows.column(2 + places[name][1])[places[name][0]].as_py() for name in new})
+                near = pa.array([overlap(a, b) >= similarity for a, b in pairs])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], near], names=["a", "b", "near"])
 
     both = (
         pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
