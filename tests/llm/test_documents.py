@@ -240,3 +240,34 @@ def test_secrets_are_found_and_masked(spark, tables, odd, none):
     assert masked == {rows[0][1].replace(secret, "<secret>"), rows[1][1], None}
     assert secret_scan.redact(odd, secret_scan.find_secrets(odd, model)).count() == odd.count()
     assert secret_scan.find_secrets(none, model).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_parts_encoded_together_give_the_ids_of_the_whole_text(name):
+    # Texts made up for the test: separators inside words, marks, quotes and odd white space.
+    texts = [
+        "!x\n!y", "a\x01b \x01 c", "é ́x\ńy", "'s\n's don't it'S", " lead", "a  b", "\n\na",
+        "<|endoftext|> a</s>\n<s>b", "\r\nfoo \r bar", "9 9\n9", "　a \x85b\x85 c", "", " ", None,
+    ]
+    tokenizer = Encoder(tokenizer_json(name))
+    ids, sizes = tokenizer.encode(texts, 2)
+    whole = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert sizes.tolist() == [len(w) for w in whole]
+    assert ids.tolist() == [i for w in whole for i in w]
+
+
+def test_overlaps_match_counted_shingles():
+    draw = random.Random(5)
+    texts = ["", "a", "a b " * 9] + [" ".join(draw.choices("abc", k=n)) for n in range(5, 40)]
+
+    def counted(text):
+        words = text.split() + [""] * (5 - len(text.split()))
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    overlap = near_duplicates.Overlaps(5)
+    overlap.learn({str(i).encode(): t for i, t in enumerate(texts)})
+    for i, left in enumerate(texts):
+        for j, right in enumerate(texts):
+            a, b = counted(left), counted(right)
+            expected = (a & b).total() / (a | b).total()
+            assert overlap(str(i).encode(), str(j).encode()) == pytest.approx(expected)
