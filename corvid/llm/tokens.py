@@ -17,6 +17,9 @@ import numpy as np
 
 # Parts kept per worker: about 200 bytes each.
 MAX_PARTS = 800_000
+# Strings that may stand between parts encoded together: a tokenizer serves with the first
+# that is one id to it.
+SEPARATORS = ("\n", " \x01 ")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -37,12 +40,33 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        single = ((s, self._ids([s])[0]) for s in SEPARATORS)
+        self.separator = next(((s, ids[0]) for s, ids in single if len(ids) == 1), None)
         self.parts: dict[str, tuple[int, ...]] = {}
         self.unsafe: set[str] = set()
 
     def _ids(self, texts: Sequence[str]) -> list[tuple[int, ...]]:
         return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _part_ids(self, parts: Sequence[str]) -> dict[str, tuple[int, ...]]:
+        """The ids of each part. A hundred are encoded at a time, as one text: that costs a
+        third less than one by one."""
+        if self.separator is None:
+            return dict(zip(parts, self._ids(parts), strict=True))
+        between, mark = self.separator
+        plain = [p for p in parts if "\n" not in p and "\x01" not in p]
+        groups = [plain[at : at + 100] for at in range(0, len(plain), 100)]
+        found: dict[str, tuple[int, ...]] = {}
+        for group, ids in zip(groups, self._ids([between.join(g) for g in groups]), strict=True):
+            start = 0
+            for part in group[:-1]:
+                stop = ids.index(mark, start)
+                found[part] = ids[start:stop]
+                start = stop + 1
+            found[group[-1]] = ids[start:]
+        rest = [p for p in parts if p not in found]
+        return found | dict(zip(rest, self._ids(rest), strict=True))
+
     @staticmethod
     def _is_safe(part: str) -> bool:
         core = part[1:] if part[:1] == " " else part
@@ -57,7 +81,7 @@ class Encoder:
         new = list(set(chain.from_iterable(cut)).difference(self.parts, self.unsafe))
         self.unsafe.update(p for p in new if not self._is_safe(p))
         fresh = [p for p in new if p not in self.unsafe]
-        found = dict(zip(fresh, self._ids(fresh), strict=True))
+        found = self._part_ids(fresh)
         if len(self.parts) + len(found) <= MAX_PARTS:
             self.parts.update(found)
             lookup = self.parts.__getitem__
