@@ -86,12 +86,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The side is written to the work folder first, so counting it does not compute it
-    twice and the join reads the stored rows.
+    The side is written to the work folder first, so it is counted from the file footers
+    and the join reads the stored rows.
     Returns the (possibly hinted) DataFrame and whether it was hinted; beyond the
     bound the caller's join stays a shuffle join, where adaptive execution still
     splits skewed partitions.
     """
     df = materialize(df, "broadcast-side")
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     return (F.broadcast(df) if small else df), small
