@@ -41,13 +41,10 @@ def subreddit_polarity_job(spark: SparkSession, tables_dir: str, output: str | N
     """Comments of subreddits whose name contains ``contains`` (any case), written as
     [subreddit, score, author] records to ``positive`` and ``negative`` folders."""
     out = output_path(spark, output, "subreddit-polarity")
-    kept = ops.split_by_score(comments(spark, tables_dir), contains).persist()
-    try:
-        for polarity in ("positive", "negative"):
-            part = kept.where(F.col("polarity") == polarity).select("subreddit", "score", "author")
-            write_json_arrays(part, f"{out}/{polarity}")
-    finally:
-        kept.unpersist()
+    kept = ops.split_by_score(comments(spark, tables_dir), contains)
+    for polarity in ("positive", "negative"):
+        part = kept.where(F.col("polarity") == polarity).select("subreddit", "score", "author")
+        write_json_arrays(part, f"{out}/{polarity}")
     parts = []
     for polarity in ("positive", "negative"):
         v = F.parse_json(F.col("value"))
