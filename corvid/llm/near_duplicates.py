@@ -9,6 +9,7 @@ multisets themselves confirm them, and texts joined by chains of such pairs form
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -23,7 +24,7 @@ from corvid.session import materialize
 # At a similarity of 0.8 a pair shares a band in 99.6% of cases, at 0.5 in 5%: long bands
 # keep groups of texts that are merely related from proposing all their pairs.
 BANDS, ROWS = 48, 10
-SKETCH = 256  # bits
+SKETCH, PLANES = 448, 3  # places of a signature in a sketch, and bits kept of each
 SLICE = 256  # texts handled at a time; their number needs 8 bits beside a shingle's hash
 MAX_SHINGLES = 6_000_000  # remembered by a task that compares texts
 
@@ -52,8 +53,9 @@ def shingles(texts: Sequence[str | None], words: int = 5) -> tuple[np.ndarray, n
 def band_keys(texts: Sequence[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """One 64-bit key per text and band, and a sketch of each text.
 
-    Equal keys propose a pair. A sketch keeps one bit of each of the first SKETCH places of the
-    signature; places that differ agree in it half the time.
+    Equal keys propose a pair. A sketch keeps PLANES bits of each of the first SKETCH places of
+    the signature, all first bits before all second ones; places that differ agree in all their
+    bits one time in 2 ** PLANES.
     """
     found, counts = shingles(texts, words)
     owner = (found >> np.uint64(56)).astype(np.int64)
@@ -62,20 +64,30 @@ def band_keys(texts: Sequence[str | None], words: int) -> tuple[np.ndarray, np.n
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), 1))
     for row in range(ROWS):
         keys = mix(keys + bits[:, row::ROWS] * GOLDEN)
-    odd = (mix(bits[:, :SKETCH]) & np.uint64(1)).astype(np.uint8)
-    return keys.view(np.int64), np.packbits(odd, axis=1).view(np.int64)
+    hashed = mix(bits[:, :SKETCH])
+    planes = [(hashed >> np.uint64(p) & np.uint64(1)).astype(np.uint8) for p in range(PLANES)]
+    return keys.view(np.int64), np.packbits(np.hstack(planes), axis=1).view(np.int64)
 
 
 def _may_be_near(left: str, right: str, similarity: float) -> Column:
     """Whether two sketches leave it possible that their texts reach ``similarity``.
 
-    The bound lies five standard deviations beyond the bits expected to differ there, so
-    one near pair in three million is lost.
+    The bound lies four standard deviations beyond the places expected to differ there, so at
+    most one near pair in thirty thousand is lost; at 0.8, pairs below about 0.72 are ruled out.
     """
-    share = (1 - similarity) / 2
-    most = SKETCH * share + 5 * (SKETCH * share * (1 - share)) ** 0.5
-    differ = [F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH // 64)]
-    return sum(differ[1:], differ[0]) <= most
+    share = (1 - similarity) * (1 - 0.5**PLANES)
+    most = SKETCH * share + 4 * (SKETCH * share * (1 - share)) ** 0.5
+    words = SKETCH // 64
+    differ = [
+        F.bit_count(
+            reduce(
+                Column.bitwiseOR,
+                [F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i))) for i in range(word, words * PLANES, words)],
+            )
+        )
+        for word in range(words)
+    ]
+    return reduce(Column.__add__, differ) <= most
 
 
 class Overlaps:
