@@ -24,7 +24,7 @@ from corvid.session import materialize
 # At a similarity of 0.8 a pair shares a band in 99.6% of cases, at 0.5 in 5%: long bands
 # keep groups of texts that are merely related from proposing all their pairs.
 BANDS, ROWS = 48, 10
-SKETCH, PLANES = 448, 3  # places of a signature in a sketch, and bits kept of each
+SHORT, LONG = 448, 2048  # bits of the sketches of all texts, and of those hard to tell apart
 SLICE = 256  # texts handled at a time; their number needs 8 bits beside a shingle's hash
 MAX_SHINGLES = 6_000_000  # remembered by a task that compares texts
 
@@ -50,43 +50,56 @@ def shingles(texts: Sequence[str | None], words: int = 5) -> tuple[np.ndarray, n
     return ordered[edges], np.diff(np.append(edges, len(ordered)))
 
 
-def band_keys(texts: Sequence[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit key per text and band, and a sketch of each text.
-
-    Equal keys propose a pair. A sketch keeps PLANES bits of each of the first SKETCH places of
-    the signature, all first bits before all second ones; places that differ agree in all their
-    bits one time in 2 ** PLANES.
-    """
+def _signatures(texts: Sequence[str | None], words: int, size: int) -> np.ndarray:
+    """The signatures of up to 256 texts, each place as a 64-bit number."""
     found, counts = shingles(texts, words)
     owner = (found >> np.uint64(56)).astype(np.int64)
     element = found & np.uint64((1 << 56) - 1)
-    bits = signatures(owner, element, counts, len(texts), BANDS * ROWS).view(np.uint64)
+    return signatures(owner, element, counts, len(texts), size).view(np.uint64)
+
+
+def _sketches(places: np.ndarray) -> np.ndarray:
+    """One bit of each place of the signatures; places that differ agree in it half the time."""
+    return np.packbits((mix(places) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+
+
+def band_keys(texts: Sequence[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit key per text and band, and a short sketch of each text.
+
+    Equal keys propose a pair.
+    """
+    places = _signatures(texts, words, BANDS * ROWS)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), 1))
     for row in range(ROWS):
-        keys = mix(keys + bits[:, row::ROWS] * GOLDEN)
-    hashed = mix(bits[:, :SKETCH])
-    planes = [(hashed >> np.uint64(p) & np.uint64(1)).astype(np.uint8) for p in range(PLANES)]
-    return keys.view(np.int64), np.packbits(np.hstack(planes), axis=1).view(np.int64)
+        keys = mix(keys + places[:, row::ROWS] * GOLDEN)
+    return keys.view(np.int64), _sketches(places[:, :SHORT])
+
+
+def long_sketches(texts: DataFrame, words: int) -> DataFrame:
+    """The long sketch of each text (id, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(at, SLICE)
+                found = _sketches(_signatures(rows.column(1).to_pylist(), words, LONG))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.array(list(found), pa.list_(pa.int64()))], names=["id", "sketch"]
+                )
+
+    return texts.select("id", "text").mapInArrow(run, "id binary, sketch array<long>")
 
 
-def _may_be_near(left: str, right: str, similarity: float) -> Column:
+def _may_be_near(left: str, right: str, bits: int, similarity: float) -> Column:
     """Whether two sketches leave it possible that their texts reach ``similarity``.
 
-    The bound lies four standard deviations beyond the places expected to differ there, so at
-    most one near pair in thirty thousand is lost; at 0.8, pairs below about 0.72 are ruled out.
+    The bound lies four standard deviations beyond the bits expected to differ there, so at
+    most one near pair in thirty thousand is lost. For 0.8, short sketches rule out most pairs
+    below 0.69, long ones most below 0.75.
     """
-    share = (1 - similarity) * (1 - 0.5**PLANES)
-    most = SKETCH * share + 4 * (SKETCH * share * (1 - share)) ** 0.5
-    words = SKETCH // 64
-    differ = [
-        F.bit_count(
-            reduce(
-                Column.bitwiseOR,
-                [F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i))) for i in range(word, words * PLANES, words)],
-            )
-        )
-        for word in range(words)
-    ]
+    share = (1 - similarity) / 2
+    most = bits * share + 4 * (bits * share * (1 - share)) ** 0.5
+    differ = [F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))) for i in range(bits // 64)]
     return reduce(Column.__add__, differ) <= most
 
 
@@ -195,7 +208,8 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
 
     Equal texts are one text for all the work. In a bucket of proposals every text is held
     against the bucket's first. Texts that no chain of near-duplicates joins by then are
-    held against one another. So a large group costs a few comparisons for each text, and
+    held against one another if longer sketches allow. So a large group costs a few
+    comparisons for each text and one for each pair close to the threshold, and
     every proposed pair is compared, ruled out by its sketches, or already in one class.
     """
 
@@ -222,7 +236,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
         .distinct()
         .join(sketches, "id")
         .join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("first_sketch")), "first")
-        .where(_may_be_near("sketch", "first_sketch", similarity))
+        .where(_may_be_near("sketch", "first_sketch", SHORT, similarity))
         .select(F.col("id").alias("a"), F.col("first").alias("b"))
     )
 
@@ -235,11 +249,13 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
         "key", "id", F.coalesce("root", "id").alias("root")
     )
     split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split")
-    apart = placed.join(split, "key").join(sketches, "id").select("key", "id", "root", "sketch")
+    apart = materialize(placed.join(split, "key").select("key", "id", "root"), "apart")
+    unclear = texts.join(apart.select("id").distinct(), "id", "left_semi")
+    apart = apart.join(materialize(long_sketches(unclear, words), "sketches"), "id").select("key", "id", "root", "sketch")
     others = apart.toDF("other_key", "other", "other_root", "other_sketch")
     different = (F.col("key") == F.col("other_key")) & (F.col("root") < F.col("other_root"))
     left = (
-        apart.join(others, different & _may_be_near("sketch", "other_sketch", similarity))
+        apart.join(others, different & _may_be_near("sketch", "other_sketch", LONG, similarity))
         .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
         .distinct()
     )
