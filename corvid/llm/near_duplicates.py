@@ -251,13 +251,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split")
     apart = materialize(placed.join(split, "key").select("key", "id", "root"), "apart")
     unclear = texts.join(apart.select("id").distinct(), "id", "left_semi")
-    apart = apart.join(materialize(long_sketches(unclear, words), "sketches"), "id").select("key", "id", "root", "sketch")
-    others = apart.toDF("other_key", "other", "other_root", "other_sketch")
+    described = apart.groupBy("id").agg(F.collect_set("key").alias("keys")).join(long_sketches(unclear, words), "id")
+    apart = apart.join(materialize(described, "sketches"), "id").select("key", "id", "root", "sketch", "keys")
+    others = apart.toDF("other_key", "other", "other_root", "other_sketch", "other_keys")
     different = (F.col("key") == F.col("other_key")) & (F.col("root") < F.col("other_root"))
-    left = (
-        apart.join(others, different & _may_be_near("sketch", "other_sketch", LONG, similarity))
-        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-        .distinct()
+    possible = _may_be_near("sketch", "other_sketch", LONG, similarity)
+    # Texts that share several buckets meet in the one of the least key only.
+    once = F.col("key") == F.array_min(F.array_intersect("keys", "other_keys"))
+    left = apart.join(others, different & possible & once).select(
+        F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")
     )
     roots = components(near.union(_confirm(left, texts, words, similarity).where("near").select("a", "b")))
 
