@@ -112,28 +112,25 @@ def path_from_search(found: DataFrame, target: int) -> DataFrame:
     """(step, node): the path from the search's source to ``target``, source first,
     following parents back; no rows if the target was not reached.
 
-    One join per hop of the path; the only driver action reads the target's distance.
+    The path grows as an array in a single row, by one join with each level between the two
+    ends; the only driver action reads the target's distance.
     """
     row = found.where(F.col("node") == F.lit(target)).select("distance").first()
     schema = "step int, node bigint"
     if row is None:
         return found.sparkSession.createDataFrame([], schema)
     d = int(row["distance"])
-    cur = found.where(F.col("node") == F.lit(target)).select(
-        F.lit(d).alias("step"), "node", "parent"
-    )
-    parts = [cur.select("step", "node")]
-    for _ in range(d):
-        cur = (
-            cur.select((F.col("step") - 1).alias("step"), F.col("parent").alias("node"))
-            .join(found.select("node", "parent"), "node")
-            .select("step", "node", "parent")
+    path = found.where(F.col("node") == F.lit(target)).select(F.array("node").alias("path"), "parent")
+    for hop in range(d - 1, 0, -1):
+        level = found.where(F.col("distance") == hop).select(
+            F.col("node").alias("parent"), F.col("parent").alias("next")
+        )
+        path = path.join(level, "parent").select(
+            F.concat(F.array("parent"), "path").alias("path"), F.col("next").alias("parent")
         )
-        parts.append(cur.select("step", "node"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("step").cast("int"), F.col("node").cast("bigint")).orderBy("step")
+    if d > 0:
+        path = path.select(F.concat(F.array("parent"), "path").alias("path"))
+    return path.select(F.posexplode("path").alias("step", "node"))
 
 
 def shortest_path(edges: DataFrame, source: int, target: int, max_hops: int = 6) -> DataFrame:

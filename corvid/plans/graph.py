@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import graph as ops
 from corvid.plans.common import output_path, table
+from corvid.session import materialize
 from corvid.sources.sinks import write_lines
 
 
@@ -56,7 +57,7 @@ def shortest_path_job(spark: SparkSession, tables_dir: str, source: int = 1, tar
         write_lines(known.select("node", "parent", "distance"), f"{out}/iter-{i}", sep=" ")
 
     found = ops.bfs(e, source, max_hops=max_hops, target=target, on_round=write_round, prepared=True)
-    path = ops.path_from_search(found, _farthest(found) if target is None else target)
+    path = materialize(ops.path_from_search(found, _farthest(found) if target is None else target), "path")
     written = path.orderBy("step").coalesce(1).select(F.col("node").cast("string").alias("value"))
     if written.isEmpty():
         written = spark.createDataFrame([("invalid destination",)], "value string")

@@ -58,8 +58,8 @@ def word_count_sorted_job(spark: SparkSession, tables_dir: str, output: str | No
     """The improved word count written as exactly one file of ``word count`` lines in
     word order.
 
-    The counts are aggregated and range-sorted in parallel; only the final write is a
-    single task, reading the sorted ranges one after another.
+    The words are counted in parallel. A single task then sorts and writes the counts, one
+    row per distinct word, since they go to a single file.
     """
     out = output_path(spark, output, "word-count-sorted")
     counts = ops.word_count(lines(spark, tables_dir)).orderBy("word").coalesce(1)

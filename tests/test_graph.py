@@ -73,3 +73,11 @@ def test_large_frontier_uses_a_shuffle_join(edges):
 def test_bfs_distances_with_target(edges):
     got = sorted(r["node"] for r in ops.bfs_distances(edges, 1, target=2).collect())
     assert got == [1, 2, 4, 8]
+
+
+def test_path_joins_each_level_once(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 7)] + [(1, 1), (2, 9)], "src long, dst long")
+    path = ops.shortest_path(edges, 1, 7)
+    assert [tuple(r) for r in path.collect()] == [(i, i + 1) for i in range(7)]
+    plan = path._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 6
