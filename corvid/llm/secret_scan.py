@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.llm.sampling import hashed_sample
@@ -142,28 +142,57 @@ def train(findings: DataFrame, words: Sequence[str], trees: int = 30, depth: int
     return SecretModel(forest.fit(_features(usable, words).select("features", "label")), words)
 
 
+def _places(text: Column, pattern: str, group: int = 0) -> Column:
+    """Every match of ``pattern`` as a struct of start (from 0), value and match.
+
+    The value is the ``group`` at the match's end. Starts are running sums of the lengths
+    of the matches and of what lies between them.
+    """
+
+    def started(matches: Column, between: Column) -> Column:
+        sizes = F.zip_with(between, matches, lambda b, m: F.length(b) + F.coalesce(F.length(m), F.lit(0)))
+        # Sums over 1, 2, 4, ... neighbours: a long text takes n log n steps.
+        steps = F.filter(F.array(*(F.lit(2**i) for i in range(30))), lambda step: step < F.size(sizes))
+        ends = F.aggregate(
+            steps, sizes, lambda sums, step: F.transform(sums, lambda s, i: s + F.coalesce(F.get(sums, i - step), F.lit(0)))
+        )
+        return F.zip_with(matches, F.slice(ends, 1, F.size(matches)), place)
+
+    def place(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct((end - F.length(value)).alias("start"), value.alias("value"), match.alias("match"))
+
+    # As the variable of a function the text is searched once for each of the two.
+    parts = F.array(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"), F.split(text, pattern, -1).alias("b")))
+    return F.transform(parts, lambda p: started(p["m"], p["b"]))[0]
+
+
 def find_secrets(docs: DataFrame, model: SecretModel, chance: float = 0.5) -> DataFrame:
     """The credentials in the texts of ``docs``: doc_id, start (from 0), value, probability.
 
-    A string that occurs several times in a document is judged where it first does. Null
-    and empty texts hold none; repeated rows repeat their findings. Other columns are not
-    read.
+    Every match is judged where it stands. A string that is a credential in one place of a
+    document is one in all of them: each place has a row, with the highest probability of
+    any. Null and empty texts hold none; repeated rows repeat their findings. Other columns
+    are not read.
     """
-    runs = F.regexp_extract_all("text", F.lit(RUN), F.lit(0))
-    assigned = F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))
-    value = F.explode(F.array_distinct(F.concat(runs, assigned))).alias("value")
-    start = F.expr("locate(value, text)")
-    found = docs.select("doc_id", "text", value).select(
+    # A whole run behind a name matches both patterns.
+    assigned = F.filter(
+        _places(F.col("text"), ASSIGNED, 1), lambda p: F.regexp_extract(p["match"], f"{RUN}$", 0) != p["value"]
+    )
+    place = F.explode(F.concat(_places(F.col("text"), RUN), assigned)).alias("place")
+    start = F.col("place.start") + 1
+    found = docs.select("doc_id", "text", place).select(
         "doc_id",
-        "value",
-        (start - 1).alias("start"),
+        "place.value",
+        "place.start",
         F.substring("text", F.greatest(F.lit(1), start - CONTEXT), F.least(F.lit(CONTEXT), start - 1)).alias("before"),
-        F.substring("text", start + F.length("value"), F.lit(CONTEXT)).alias("after"),
+        F.substring("text", start + F.length("place.value"), F.lit(CONTEXT)).alias("after"),
     )
-    judged = model.forest.transform(_features(found, model.words))
-    return judged.select(
+    judged = model.forest.transform(_features(found, model.words)).select(
         "doc_id", "start", "value", vector_to_array("probability")[1].alias("probability")
-    ).where(F.col("probability") >= chance)
+    )
+    highest = F.max("probability").over(Window.partitionBy("doc_id", "value"))
+    return judged.withColumn("probability", highest).where(F.col("probability") >= chance)
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mask: str = "<secret>") -> DataFrame:

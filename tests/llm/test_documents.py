@@ -235,13 +235,28 @@ def test_secrets_are_found_and_masked(spark, tables, odd, none):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = secret_scan.find_secrets(docs, model)
-    assert [(r.doc_id, r.start, r.value) for r in found.collect()] == [(1, 23, secret)]
+    assert sorted((r.doc_id, r.start, r.value) for r in found.collect()) == [(1, 23, secret), (1, 79, secret)]
     masked = {r.text for r in secret_scan.redact(docs, found).collect()}
     assert masked == {rows[0][1].replace(secret, "<secret>"), rows[1][1], None}
     assert secret_scan.redact(odd, secret_scan.find_secrets(odd, model)).count() == odd.count()
     assert secret_scan.find_secrets(none, model).count() == 0
 
 
+def test_secrets_are_judged_in_every_place(spark, tables):
+    model = jobs.train_secret_model(spark.read.parquet(f"{tables}/documents.parquet"))
+    # Credentials made up for this test.
+    secret, password = hashlib.sha1(b"made up, too").hexdigest(), "Xk9#vQ2!pL7z"
+    texts = [
+        f'é😀 See commit {secret} for it. Then he wrote token = "{secret}" on it.',
+        f'In /home/{password}/notes he wrote password = "{password}" and left.',
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_secrets(docs, model)
+    starts = {(r.doc_id, r.start) for r in found.collect() if r.value in (secret, password)}
+    assert starts == {(0, texts[0].index(secret)), (0, texts[0].rindex(secret)), (1, texts[1].rindex(password))}
+    assert not any(s in r.text for r in secret_scan.redact(docs, found).collect() for s in (secret, password))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_parts_encoded_together_give_the_ids_of_the_whole_text(name):
     # Texts made up for the test: separators inside words, marks, quotes and odd white space.
