@@ -22,7 +22,7 @@ from corvid.llm.sampling import hashed_sample
 RUN = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}"
 NAMED = r"(?:passw(?:or)?d|secret|token|api_?key|credential)"
 ASSIGNED = rf"""(?i){NAMED}["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"']{{6,}})"""
-HARMLESS = r"(?:commit|sha\d*|md5|checksum|uuid|id|version|file|page|phone|card|order|isbn|date)"
+HARMLESS = r"(?i)\b(?:commit|sha\d*|md5|checksum|uuid|id|version|file|page|phone|card|order|isbn|date)\W{0,3}$"
 CONTEXT = 32  # characters looked at on either side
 
 FEATURES = {
@@ -36,7 +36,6 @@ FEATURES = {
     "assigned": "int(before rlike '[:=][ \"\\']*$')",
     "quoted": "int(before rlike '[\"\\']$')",
     "named": f"int(before rlike '(?i){NAMED}')",
-    "harmless": f"int(before rlike '(?i)\\\\\\\\b{HARMLESS}\\\\\\\\W{{0,3}}$')",
 }
 
 
@@ -52,7 +51,8 @@ def _features(findings: DataFrame, words: Sequence[str]) -> DataFrame:
     runs = F.regexp_extract_all(F.lower("value"), F.lit("([a-z]{3,})"), F.lit(1))
     known = F.filter(runs, lambda run: run.isin(list(words)))
     covered = F.length(F.array_join(known, "")) / F.length("value")
-    values = {k: F.expr(v).cast("double") for k, v in FEATURES.items()} | {"words": covered}
+    values = {k: F.expr(v).cast("double") for k, v in FEATURES.items()}
+    values |= {"harmless": F.col("before").rlike(HARMLESS).cast("double"), "words": covered}
     assemble = VectorAssembler(inputCols=[f"_{k}" for k in values], outputCol="features")
     return assemble.transform(findings.withColumns({f"_{k}": v for k, v in values.items()})).drop(
         *(f"_{k}" for k in values)
@@ -125,6 +125,11 @@ def _shapes() -> tuple[list[tuple[str, Column]], list[tuple[str, Column]]]:
         ("", uuid),
         ("", cut(digits, 1, 16)),
         ("card ", cut(digits, 3, 16)),
+        # As random as a credential: only the word before tells.
+        ("order ", cut(mixed, 3, 16)),
+        ("id: ", cut(mixed, 7, 24)),
+        ("version ", cut(mixed, 4, 12)),
+        ("file ", cut(mixed, 6, 40)),
         ("", F.concat(F.lit("2021-03-04T10-"), cut(digits, 1, 4))),
         ("/", F.concat(joined(3, "/"), F.lit("/"), cut(digits, 1, 3))),
         ("see ", F.concat(joined(4, "-"), F.lit("-"), cut(digits, 2, 2))),

@@ -242,6 +242,20 @@ def test_secrets_are_found_and_masked(spark, tables, odd, none):
     assert secret_scan.find_secrets(none, model).count() == 0
 
 
+def test_words_before_a_look_alike_mark_it_as_harmless(spark, tables):
+    # Order numbers and the like, made up for this test.
+    mixed = ["aB3xK9mQ2pLr7TzW", "Zt7Qw2LmX9cVb4Nk", "q8RfT3yHj6UpLs1D", "M4nBv7CxZ2aSd9Fg"]
+    leads = ["See commit ", "He sent order ", "It is version ", "They read file "]
+    before = spark.createDataFrame([(b, mixed[0], "") for b in [*leads, "a token "]], "before string, value string, after string")
+    features = [r.features.toArray() for r in secret_scan._features(before, ["the"]).collect()]
+    assert [f[-2] for f in features] == [1, 1, 1, 1, 0]
+    model = jobs.train_secret_model(spark.read.parquet(f"{tables}/documents.parquet"))
+    rows = [(i, f"In the morning {lead.lower()}{value} and went home.") for i, (lead, value) in enumerate((a, b) for a in leads for b in mixed)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), model, chance=0)
+    chances = {r.doc_id: r.probability for r in found.collect()}
+    assert len(chances) == len(rows) and max(chances.values()) < 0.5, chances
+
+
 def test_secrets_are_judged_in_every_place(spark, tables):
     model = jobs.train_secret_model(spark.read.parquet(f"{tables}/documents.parquet"))
     # Credentials made up for this test.
