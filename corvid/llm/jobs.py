@@ -109,6 +109,11 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spotsigs.edited_likeness(_table(spark, tables_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pairs of documents with similar fingerprints."""
+    return spotsigs.similar_documents(_table(spark, tables_dir, "documents"))
+
+
 def train_secret_model(docs: DataFrame) -> secret_scan.SecretModel:
     """A model for credentials, trained on made-up findings in the prose of ``docs``."""
     return secret_scan.train(secret_scan.labelled_findings(docs), secret_scan.common_words(docs))

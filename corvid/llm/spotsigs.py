@@ -4,10 +4,16 @@ Common words are spread evenly over running prose and rare in menus and lists. E
 of them is an anchor; with the next content words it makes a signature. A text's fingerprint
 is the set of its signatures, and two texts are as alike as the Jaccard similarity of their
 sets. Everything is built from Spark's own expressions.
+
+The search for similar texts compares few pairs. Sets are partitioned by size, so that a set
+only meets its own and the next partition. Two similar sets also share one of their few
+rarest signatures; only pairs that do are compared in full.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,7 @@ al como con del el las lo los más no para por se su una y
 
 CHAIN = 3  # content words in a signature
 REACH = 12  # words behind an anchor in which they are looked for
+FREQUENT = 100_000  # signatures whose counts are known to every task
 
 
 def signatures(text: Column) -> Column:
@@ -137,3 +144,62 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         likeness(F.col("own"), F.col("next")).alias("near_next"),
         "next_id",
     )
+
+
+def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All documents whose signature sets have a Jaccard similarity of ``threshold`` or more.
+
+    ``docs`` has doc_id and text; other columns are not read. Returns doc_id, other_id and
+    likeness. Documents with equal sets stand for one another: each is linked to the one
+    with the smallest doc_id (likeness 1), and only that one is linked to the documents with
+    other sets. So many copies of a text take as many rows, not their square.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    own = signatures(F.col("text"))
+    signed = materialize(docs.select("doc_id", own.alias("own")).withColumn("key", F.sha2(fingerprint(F.col("own")), 256)), "signed")
+    grouped = signed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("own").alias("own"))
+    sets = materialize(
+        grouped.withColumn("size", F.size("own")).withColumn("set", F.monotonically_increasing_id()), "sets"
+    )
+    copies = signed.select("key", "doc_id").join(sets.select("key", "first_id"), "key").where("doc_id > first_id")
+    pairs = _candidates(sets, threshold)
+    left = sets.select(F.col("set").alias("left"), F.col("first_id").alias("left_id"), F.col("own").alias("left_own"))
+    right = sets.select(F.col("set").alias("right"), F.col("first_id").alias("right_id"), F.col("own").alias("right_own"))
+    compared = pairs.join(left, "left").join(right, "right").select(
+        F.least("left_id", "right_id").alias("doc_id"),
+        F.greatest("left_id", "right_id").alias("other_id"),
+        likeness(F.col("left_own"), F.col("right_own")).alias("likeness"),
+    )
+    return copies.select(F.col("first_id").alias("doc_id"), F.col("doc_id").alias("other_id"), F.lit(1.0).alias("likeness")).union(
+        compared.where(F.col("likeness") >= threshold)
+    )
+
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (left, right) of sets that may be similar: near in size, with a rare signature
+    in common. The left one is the smaller."""
+    # Rounding must not lose a pair at the very threshold.
+    slack = 1e-6
+    each = sets.select("set", "size", F.explode("own").alias("signature"))
+    # Any fixed order of signatures finds all pairs; with the frequent ones last, few others.
+    counts = each.groupBy("signature").count().where("count > 1")
+    frequent = counts.orderBy(F.desc("count"), "signature").limit(FREQUENT)
+    rarest = Window.partitionBy("set").orderBy(F.coalesce("count", F.lit(0)), "signature")
+    # A similar set lacks at most size - threshold * size signatures of this one.
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - slack) + 1
+    step = -math.log(threshold) + slack
+    rare = each.join(F.broadcast(frequent), "signature", "left").withColumn("at", F.row_number().over(rarest)).where(
+        F.col("at") <= needed
+    ).select("set", "size", "signature", F.floor(F.log("size") / step).alias("part"))
+    rare = materialize(rare, "rare-signatures")
+    small = rare.select(
+        "signature",
+        F.explode(F.array("part", F.col("part") + 1)).alias("part"),
+        F.col("set").alias("left"),
+        F.col("size").alias("left_size"),
+    )
+    large = rare.select("signature", "part", F.col("set").alias("right"), F.col("size").alias("right_size"))
+    near = F.col("left_size") >= F.col("right_size") * threshold - slack
+    ordered = F.struct("left_size", "left") < F.struct("right_size", "right")
+    return small.join(large, ["signature", "part"]).where(near & ordered).select("left", "right").distinct()

@@ -224,6 +224,30 @@ def test_edited_texts_and_fingerprints(spark, odd, none):
     assert spotsigs.edited_likeness(none).count() == 0
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_similar_documents_equal_brute_force(spark, odd, none, threshold):
+    draw = random.Random(3)
+    words = [*(f"w{i}" for i in range(300)), *["the", "of", "a"] * 40]
+    texts = [" ".join(draw.choices(words, k=draw.randint(3, 200))) for _ in range(40)]
+    for i in range(60):  # copies with a few words changed or the end cut off
+        copy = texts[draw.randrange(len(texts)) if i % 2 else 0].split()
+        copy[draw.randrange(len(copy))] = "new"
+        texts.append(" ".join(copy[: len(copy) - draw.randrange(1 + len(copy) // 3)]))
+    texts += [*texts[:5], texts[0], "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = {r.doc_id: frozenset(r.s) for r in docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()}
+    first = {}
+    for i, s in sorted(sets.items()):
+        first.setdefault(s, i)
+    expected = {(first[s], i): 1.0 for i, s in sets.items() if i != first[s]}
+    for a, i in first.items():
+        expected |= {(i, j): len(a & b) / len(a | b) for b, j in first.items() if i < j and len(a & b) / len(a | b) >= threshold}
+    found = [tuple(r) for r in spotsigs.similar_documents(docs, threshold).collect()]
+    assert {(i, j): likeness for i, j, likeness in found} == expected and len(found) == len(expected) > 6
+    assert spotsigs.similar_documents(odd, threshold).count() > 0
+    assert spotsigs.similar_documents(none, threshold).count() == 0
+
+
 def test_secrets_are_found_and_masked(spark, tables, odd, none):
     source = spark.read.parquet(f"{tables}/documents.parquet")
     model = jobs.train_secret_model(source)
