@@ -20,6 +20,25 @@ def test_nearest_finds_nine_in_ten(spark, tables):
     assert hits >= 0.9 * total
 
 
+def test_vectors_of_any_length_and_outliers_find_all_neighbours(spark):
+    draw = np.random.default_rng(4)
+    points = draw.standard_normal((400, 16)) * 50 + 1000
+    points[:5] += 10_000 * draw.standard_normal((5, 16))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id < 40")).collect()
+    hits = 0
+    for query in range(40):
+        far = np.sqrt(((points - points[query]) ** 2).sum(1))
+        far[query] = np.inf
+        mine = {r.vec_id for r in found if r.query_id == query}
+        assert len(mine) == 10
+        hits += len(mine & set(np.argsort(far)[:10].tolist()))
+    assert hits >= 0.9 * 400
+    few = neighbours.nearest(vectors.where("vec_id < 8"), vectors.where("vec_id < 8"))
+    assert few.count() == 8 * 7
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(i, [1.0, 2.0]) for i in range(30)]
     rows += [(50, None), (51, []), (52, [0.0, 0.0]), (53, [1.0, None]), (54, [float("nan"), 1.0]), (55, [1.0])]
