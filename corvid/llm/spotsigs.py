@@ -202,4 +202,9 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     large = rare.select("signature", "part", F.col("set").alias("right"), F.col("size").alias("right_size"))
     near = F.col("left_size") >= F.col("right_size") * threshold - slack
     ordered = F.struct("left_size", "left") < F.struct("right_size", "right")
-    return small.join(large, ["signature", "part"]).where(near & ordered).select("left", "right").distinct()
+    shared = small.join(large, ["signature", "part"]).where(near & ordered)
+    # Past its rarest signatures a set has threshold * size at most. With those that are
+    # shared, this bounds what two sets can have in common; similar ones need more.
+    reach = F.col("count") + F.ceil(F.col("right_size") * threshold - slack) - 1
+    least = (F.col("left_size") + F.col("right_size")) * (threshold / (1 + threshold)) - slack
+    return shared.groupBy("left", "right", "left_size", "right_size").count().where(reach >= least).select("left", "right")
