@@ -59,9 +59,9 @@ def _features(findings: DataFrame, words: Sequence[str]) -> DataFrame:
     )
 
 
-def common_words(docs: DataFrame, rows: int = 500, words: int = 3000) -> list[str]:
-    """The most frequent words of three letters or more in ``rows`` documents."""
-    split = hashed_sample(docs, rows).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
+def common_words(docs: DataFrame, words: int = 3000) -> list[str]:
+    """The most frequent words of three letters or more in all documents."""
+    split = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
     top = split.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
     return sorted(r[0] for r in top.collect()) or ["the"]
 

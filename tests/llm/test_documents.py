@@ -280,6 +280,12 @@ def test_words_before_a_look_alike_mark_it_as_harmless(spark, tables):
     assert len(chances) == len(rows) and max(chances.values()) < 0.5, chances
 
 
+def test_known_words_come_from_all_documents(spark):
+    words = ["".join(chr(97 + i // 10**n % 10) for n in range(4)) for i in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    assert secret_scan.common_words(docs) == sorted(words)
+
+
 def test_secrets_are_judged_in_every_place(spark, tables):
     model = jobs.train_secret_model(spark.read.parquet(f"{tables}/documents.parquet"))
     # Credentials made up for this test.
