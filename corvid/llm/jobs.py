@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from corvid.llm import (
     chat,
     language,
+    merkle,
     mixing,
     near_duplicates,
     neighbours,
     packing,
+    periodic_runs,
+    quality_rules,
     secret_scan,
     sharding,
     spotsigs,
@@ -126,3 +129,53 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability"
     )
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep, by rules whose cutoffs the labelled documents justify."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    counts = materialize(quality_rules.text_counts(docs, ["doc_id", "lang"]), "text-counts")
+    judged = quality_rules.judge(counts, quality_rules.cutoffs(counts, labels))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def check_received_documents(docs: DataFrame) -> DataFrame:
+    """Make a manifest of ``docs`` and check each ``received_text`` against its root."""
+    made = merkle.manifest(docs, received_leaf=merkle.leaf("received_text"))
+    found = made.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(merkle.proof(), 256).alias("proof_sha256"),
+        merkle.folded_root("received_leaf").alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, and digests of all
+    runs and of the text that keeps one period of each."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # The greatest struct is the longest run; among equals the one that starts first.
+    longest = F.array_max(
+        F.transform(
+            "runs",
+            lambda r: F.struct(
+                r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")
+            ),
+        )
+    )
+    return (
+        periodic_runs.collapse_runs(docs)
+        .select("*", longest.alias("top"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            (-F.col("top.before")).alias("start"),
+            F.col("top.length").alias("length"),
+            (-F.col("top.shorter")).alias("period"),
+            F.floor(1000 * F.col("top.length") / -F.col("top.shorter")).alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
