@@ -26,11 +26,12 @@ BFS_SCHEMA = T.StructType(
 )
 
 
-def adjacency_to_edges(lines: DataFrame, col: str = "line") -> DataFrame:
-    """(src, dst) for every neighbour listed in ``src: d1 d2 …`` lines.
+def adjacency_links(lines: DataFrame, col: str = "line") -> DataFrame:
+    """(src, dst) for every neighbour listed in ``src: d1 d2 …`` lines, and one row with a
+    null dst for a line without any, so that no node is lost.
 
-    Targets are split at single spaces and empty pieces are skipped, so a line
-    without targets gives no edge. Repeated targets and lines give repeated edges.
+    Targets are split at single spaces and empty pieces are skipped. Repeated targets and
+    lines give repeated rows; lines whose source is no number give none.
     """
     line = F.col(col)
     src = F.substring_index(line, ":", 1).try_cast("bigint")
@@ -38,12 +39,17 @@ def adjacency_to_edges(lines: DataFrame, col: str = "line") -> DataFrame:
     targets = F.filter(F.split(rest, " "), lambda p: p != F.lit(""))
     return (
         lines.where(line.contains(":"))
-        .select(src.alias("src"), F.explode(targets).alias("dst"))
+        .select(src.alias("src"), F.explode_outer(targets).alias("dst"))
         .select("src", F.col("dst").try_cast("bigint").alias("dst"))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .where(F.col("src").isNotNull())
     )
 
 
+def adjacency_to_edges(lines: DataFrame, col: str = "line") -> DataFrame:
+    """The rows of ``adjacency_links`` that have a target: one directed edge each."""
+    return adjacency_links(lines, col).where(F.col("dst").isNotNull())
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """Edges without repeats, materialised once for the rounds that reuse them.
 
@@ -152,21 +158,22 @@ def hop_distance_histogram(edges: DataFrame, source: int, max_hops: int = 6) ->
     )
 
 
-def node_degrees(edges: DataFrame) -> DataFrame:
-    """(node, out_degree, in_degree) with repeated edges counted once.
+def node_degrees(links: DataFrame) -> DataFrame:
+    """(node, out_degree, in_degree) of every source and target of ``links``, as
+    ``adjacency_links`` gives them; repeated links count once.
 
-    One aggregation over both ends of each distinct edge, no join; hubs are summed
+    One aggregation over both ends of each distinct link, no join; hubs are summed
     inside each task before the shuffle.
     """
-    e = edges.select("src", "dst").distinct()
-    ends = e.select(
+    linked = F.col("dst").isNotNull().cast("int")
+    ends = links.select("src", "dst").distinct().select(
         F.explode(
             F.array(
-                F.struct(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                F.struct(F.col("src").alias("node"), linked.alias("o"), F.lit(0).alias("i")),
                 F.struct(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")),
             )
         ).alias("e")
-    ).select("e.*")
+    ).select("e.*").where(F.col("node").isNotNull())
     return ends.groupBy("node").agg(
         F.sum("o").cast("bigint").alias("out_degree"), F.sum("i").cast("bigint").alias("in_degree")
     )

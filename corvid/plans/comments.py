@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import comments as ops
 from corvid.operators import text as text_ops
+from corvid.operators import threads
 from corvid.operators.thresholds import mean_steps, steps_to_threshold
 from corvid.plans.common import RE2_ASCII_PUNCT, RE2_UNICODE_SPACE, output_path, table
 from corvid.schemas import COMMENT_SCHEMA
@@ -204,3 +205,26 @@ SELECT subreddit, DATE '1970-01-01' + CAST(floor(TRY_CAST(created_utc AS BIGINT)
 FROM comments WHERE TRY_CAST(created_utc AS BIGINT) IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def comment_thread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(root, subreddit, comments, depth, authors) of every conversation: a comment that
+    answers no other one, with all direct and indirect replies to it."""
+    return threads.conversations(comments(spark, tables_dir))
+
+
+COMMENT_THREAD_SQL = """
+WITH RECURSIVE c AS MATERIALIZED (
+  SELECT id, any_value(CASE WHEN starts_with(parent_id, 't1_') THEN substr(parent_id, 4) END) AS up,
+         any_value(subreddit) AS subreddit, any_value(author) AS author
+  FROM comments GROUP BY id
+),
+t AS (
+  SELECT id, id AS root, 0 AS depth, author FROM c WHERE up IS NULL OR up NOT IN (SELECT id FROM c)
+  UNION ALL
+  SELECT c.id, t.root, t.depth + 1, c.author FROM t JOIN c ON c.up = t.id
+)
+SELECT t.root, any_value(r.subreddit) AS subreddit, count(*) AS comments, max(t.depth)::INTEGER AS depth,
+       count(DISTINCT t.author) AS authors
+FROM t JOIN c r ON r.id = t.root GROUP BY t.root
+"""

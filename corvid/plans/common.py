@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.session import fresh_path
-from corvid.sources.readers import read_table
+from corvid.sources.readers import read_lines, read_pagecount_files, read_table
+
+# Inputs that may also be folders of text files, and how to read those.
+TEXT_INPUTS = {
+    "text_lines": read_lines,
+    "log_lines": read_lines,
+    "link_lines": read_lines,
+    "pagecount_lines": read_lines,
+    "pagecount_files": read_pagecount_files,
+}
 
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:
@@ -14,7 +24,14 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    """The input ``name``: ``{name}.parquet`` in ``tables_dir``. Inputs of text lines may
+    instead be a folder ``{name}`` of plain or gzip text files."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as e:
+        if name not in TEXT_INPUTS or e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return TEXT_INPUTS[name](spark, f"{tables_dir.rstrip('/')}/{name}")
 
 
 # White space for DuckDB's RE2 patterns: Unicode White_Space plus U+1C-U+1F.

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.operators import components, pagerank
 from corvid.operators import graph as ops
 from corvid.plans.common import output_path, table
 from corvid.session import materialize
 from corvid.sources.sinks import write_lines
 
 
+def links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.adjacency_links(table(spark, tables_dir, "link_lines"))
+
+
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.adjacency_to_edges(table(spark, tables_dir, "link_lines"))
 
@@ -77,7 +82,17 @@ def hop_distance_histogram(spark: SparkSession, tables_dir: str, source: int = 1
 
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, out_degree, in_degree) with repeated edges counted once."""
-    return ops.node_degrees(edges(spark, tables_dir))
+    return ops.node_degrees(links(spark, tables_dir))
+
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, component): the smallest node that each node hangs together with."""
+    return components.connected_components(links(spark, tables_dir))
+
+
+def pagerank_job(spark: SparkSession, tables_dir: str, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """(node, rank) of every node, each within the relative ``tolerance`` of its exact rank."""
+    return pagerank.pagerank(links(spark, tables_dir), damping, tolerance)
 
 
 ADJACENCY_TO_EDGES_SQL = """
@@ -90,9 +105,16 @@ SELECT src, TRY_CAST(piece AS BIGINT) AS dst FROM l
 WHERE piece <> '' AND src IS NOT NULL AND TRY_CAST(piece AS BIGINT) IS NOT NULL
 """
 
+# Every node with a line of its own, linked or not.
+SOURCES_SQL = """
+SELECT DISTINCT TRY_CAST(trim(split_part(line, ':', 1)) AS BIGINT) AS node FROM link_lines
+WHERE contains(line, ':') AND TRY_CAST(trim(split_part(line, ':', 1)) AS BIGINT) IS NOT NULL
+"""
+
 NODE_DEGREES_SQL = f"""
 WITH e AS (SELECT DISTINCT src, dst FROM ({ADJACENCY_TO_EDGES_SQL})),
-ends AS (SELECT src AS node, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst AS node, 0 AS o, 1 AS i FROM e)
+ends AS (SELECT src AS node, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst AS node, 0 AS o, 1 AS i FROM e
+         UNION ALL SELECT node, 0 AS o, 0 AS i FROM ({SOURCES_SQL}))
 SELECT node, sum(o)::BIGINT AS out_degree, sum(i)::BIGINT AS in_degree FROM ends GROUP BY node
 """
 
@@ -136,3 +158,20 @@ reach(node, distance) USING KEY (node) AS (
 )
 SELECT node, distance::INTEGER AS distance FROM reach
 """
+
+CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED (
+  SELECT DISTINCT src AS a, dst AS b FROM ({ADJACENCY_TO_EDGES_SQL})
+  UNION SELECT dst, src FROM ({ADJACENCY_TO_EDGES_SQL})
+),
+nodes AS (SELECT node FROM ({SOURCES_SQL}) UNION SELECT a FROM e),
+-- Each round, nodes take the smallest label among their neighbours, until none changes.
+label(node, component) USING KEY (node) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.b, min(l.component) FROM label l JOIN e ON e.a = l.node
+  JOIN recurring.label k ON k.node = e.b
+  WHERE l.component < k.component GROUP BY e.b
+)
+SELECT node, component FROM label
+"""

@@ -15,11 +15,13 @@ CASES = [
     (comments.author_steps_to_threshold, comments.AUTHOR_STEPS_SQL),
     (comments.mean_steps_to_threshold, comments.MEAN_STEPS_SQL),
     (comments.comment_word_count, comments.COMMENT_WORD_COUNT_SQL),
+    (comments.comment_thread_job, comments.COMMENT_THREAD_SQL),
     (graph.adjacency_to_edges, graph.ADJACENCY_TO_EDGES_SQL),
     (graph.bfs_distances, graph.BFS_DISTANCES_SQL),
     (graph.reachable_nodes, graph.REACHABLE_NODES_SQL),
     (graph.hop_distance_histogram, graph.HOP_DISTANCE_HISTOGRAM_SQL),
     (graph.node_degrees, graph.NODE_DEGREES_SQL),
+    (graph.connected_components, graph.CONNECTED_COMPONENTS_SQL),
     (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
     (logs.host_traffic, logs.HOST_TRAFFIC_SQL),
     (logs.log_correlation_job, logs.LOG_CORRELATION_SQL),
