@@ -49,6 +49,22 @@ def pagecounts_from_files(df: DataFrame, path: str = "file_name", col: str = "li
     )
 
 
+def split_pagecount_lines(df: DataFrame, col: str = "line") -> DataFrame:
+    """Add lang, title, views, bytes and ``good`` to lines of a page-count file.
+
+    A line is good if single spaces part it into exactly four pieces, none of them empty, and
+    the last two are whole numbers of up to 64 bits. The new columns of other lines are null.
+    """
+    parts = F.split(F.col(col), " ")
+    number = lambda i: F.when(F.get(parts, i).rlike(r"^[0-9]+\z"), F.get(parts, i).try_cast("bigint"))
+    name = lambda i: F.nullif(F.get(parts, i), F.lit(""))
+    cut = F.when(F.size(parts) == 4, F.struct(name(0).alias("lang"), name(1).alias("title"), number(2).alias("views"), number(3).alias("bytes")))
+    whole = F.col("_f.lang").isNotNull() & F.col("_f.title").isNotNull() & F.col("_f.views").isNotNull() & F.col("_f.bytes").isNotNull()
+    return df.withColumn("_f", cut).withColumn("good", F.coalesce(whole, F.lit(False))).withColumn(
+        "_f", F.when(F.col("good"), F.col("_f"))
+    ).select("*", "_f.*").drop("_f")
+
+
 def content_pages(df: DataFrame, lang: str = "en") -> DataFrame:
     """Rows of exactly ``lang`` that are neither ``Main_Page`` nor ``Special:`` pages
     (case-sensitive)."""

@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     return spark.read.schema(schema).option("sep", sep).option("mode", mode).csv(path)
 
 
-def read_pagecount_files(spark: SparkSession, path: str) -> DataFrame:
+def read_pagecount_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Page-count text files with the full path of each line's file, as (file_name, line).
 
     The hour of such files is only in their name, so the path travels with every line.

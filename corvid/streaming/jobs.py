@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corvid.operators import logs as log_ops
 from corvid.operators import messages as message_ops
 from corvid.operators import pages as page_ops
+from corvid.operators import replies
 from corvid.operators import text as text_ops
 from corvid.operators import weather as weather_ops
 from corvid.streaming.runner import DEFAULT_SNAPSHOT_EVERY, DEFAULT_TIMEOUT, await_done, latest, start_updates
@@ -119,3 +120,37 @@ def streaming_log_load(spark: SparkSession, lines: DataFrame, checkpoint: str, t
     )
     await_done(q, timeout)
     return spark.table(table)
+
+
+def streaming_reply_times(spark: SparkSession, comments: DataFrame, checkpoint: str, output: str,
+                          timeout: float | None = None) -> DataFrame:
+    """Append (id, parent, subreddit, seconds) of every reply to ``output`` as Parquet, once
+    both the reply and the comment it answers have arrived.
+
+    Comments are kept in the checkpointed state for good, as an answer may come at any time.
+    That state grows with the stream: on a cluster, choose a state store that keeps it on
+    disk (``spark.sql.streaming.stateStore.providerClass``). The file sink's log keeps every
+    row exactly once across restarts.
+    """
+    q = (
+        replies.reply_times(comments)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", output)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_done(q, timeout)
+    return spark.read.schema("id string, parent string, subreddit string, seconds bigint").parquet(output)
+
+
+REPLY_TIMES_SQL = """
+WITH c AS (
+  SELECT id, any_value(parent_id) AS parent_id, any_value(subreddit) AS subreddit,
+         any_value(created_utc)::BIGINT AS written
+  FROM comments GROUP BY id
+)
+SELECT r.id, p.id AS parent, r.subreddit, r.written - p.written AS seconds
+FROM c r JOIN c p ON r.parent_id = 't1_' || p.id
+"""
