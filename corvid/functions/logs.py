@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # host - - [time zone] "METHOD path HTTP/d.d" status bytes, matched as a whole line.
 # Groups: 1 host, 2 time, 3 path, 4 bytes.
-ACCESS_LINE = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$'
+ACCESS_LINE = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)\z'
 
 # dd/Mon/yyyy:HH:mm:ss with one- or two-digit day and clock fields.
 # Groups: 1 day, 2 month name, 3 year, 4 hour, 5 minute, 6 second.
-LOG_TIME = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+LOG_TIME = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 # English month abbreviations in calendar order (matched without regard to case).
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]

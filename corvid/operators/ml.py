@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -108,9 +110,13 @@ def tmax_regressor(train: DataFrame, features: list[str] = TMAX_FEATURES, rounds
 
 
 def regression_scores(predictions: DataFrame, label: str = "tmax") -> tuple[float, float]:
-    """(r2, rmse) of ``prediction`` against ``label``."""
-    ev = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-    return ev.evaluate(predictions, {ev.metricName: "r2"}), ev.evaluate(predictions, {ev.metricName: "rmse"})
+    """(r2, rmse) of ``prediction`` against ``label``, from one pass over the rows."""
+    row = predictions.agg(
+        F.avg((F.col(label) - F.col("prediction")) ** 2).alias("error"), F.var_pop(label).alias("spread")
+    ).first()
+    if row["error"] is None:
+        return float("nan"), float("nan")
+    return (1 - row["error"] / row["spread"] if row["spread"] else float("nan")), row["error"] ** 0.5
 
 
 def model_roundtrip(model: PipelineModel, path: str) -> PipelineModel:
@@ -140,3 +146,23 @@ def next_day_features(df: DataFrame) -> DataFrame:
         F.dayofyear(tomorrow).alias("dayofyear"),
         F.col("r.tmax").alias("yesterday_tmax"),
     )
+
+
+def date_of_share(df: DataFrame, share: float, date: str = "date") -> dt.date | None:
+    """The earliest date by which at least ``share`` of the rows are dated; None without rows.
+    Only one row per date is put in order."""
+    days = df.groupBy(date).agg(F.count(F.lit(1)).alias("rows"))
+    everything = Window.partitionBy(F.lit(1))
+    upto = F.sum("rows").over(everything.orderBy(date)) >= share * F.sum("rows").over(everything)
+    return days.withColumn("reached", upto).where("reached").agg(F.min(date)).first()[0]
+
+
+def monthly_errors(predictions: DataFrame) -> DataFrame:
+    """(month, pairs, baseline_rmse, model_rmse): the errors of ``prediction`` and of the plain
+    guess that the maximum equals yesterday's."""
+    error = lambda guess: F.sqrt(F.avg((F.col("tmax").cast("double") - F.col(guess)) ** 2))
+    return predictions.groupBy(F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        error("yesterday_tmax").alias("baseline_rmse"),
+        error("prediction").alias("model_rmse"),
+    )

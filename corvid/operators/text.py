@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import ASCII_WORD_SEPARATORS, RAW_SEPARATORS, WORD_SEPARATORS, words
+from corvid.session import materialize
 
 
 def explode_words(df: DataFrame, col: str = "line", separators: str = WORD_SEPARATORS, lower: bool = True) -> DataFrame:
@@ -102,3 +103,21 @@ def approx_distinct_words(word_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
 def word_count_sorted(df: DataFrame, col: str = "line") -> DataFrame:
     """``word_count`` ordered by word (code-point order), range-sorted in parallel."""
     return word_count(df, col).orderBy("word")
+
+
+def word_pairs(df: DataFrame, col: str = "line") -> DataFrame:
+    """(first, second, count, share) of words that follow each other directly in a line.
+
+    Words are those of ``word_count``. ``share`` is the pair's part of all pairs with the same
+    first word. Pairs are counted inside each task before the shuffle, and the totals of
+    first words are joined back, so a very common word is spread over tasks.
+    """
+    row = df.select(words(col).alias("words"))
+    followers = F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1)))
+    pairs = row.select(F.explode(F.arrays_zip(F.col("words").alias("first"), followers.alias("second"))).alias("pair"))
+    counts = materialize(
+        pairs.select("pair.*").where("second is not null").groupBy("first", "second").agg(F.count(F.lit(1)).alias("count")),
+        "word-pairs",
+    )
+    totals = counts.groupBy("first").agg(F.sum("count").alias("total"))
+    return counts.join(totals, "first").select("first", "second", "count", (F.col("count") / F.col("total")).alias("share"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.pages import top_rows_per_group
@@ -112,3 +112,33 @@ def previous_day_features(df: DataFrame) -> DataFrame:
         "station", "date", "latitude", "longitude", "elevation",
         F.dayofyear("date").alias("dayofyear"), "tmax", "yesterday_tmax",
     )
+
+
+def fill_gaps(df: DataFrame) -> DataFrame:
+    """(station, date, latitude, longitude, elevation, tmax, filled): one row for every day
+    from a station's first reading to its last.
+
+    A reading is a tmax that is neither null nor NaN; repeated ones count once. Days without
+    one lie on the straight line between the readings around them. The position is that of
+    the latest reading. Only readings are ordered within a station, one per day at most, and
+    the days between two of them are added afterwards.
+    """
+    tmax = F.col("tmax").cast("double")
+    readings = (
+        df.where(tmax.isNotNull() & ~F.isnan(tmax))
+        .groupBy("station", "date")
+        .agg(F.min(F.struct(tmax.alias("tmax"), "latitude", "longitude", "elevation")).alias("r"))
+    )
+    by_date = Window.partitionBy("station").orderBy("date")
+    spans = readings.select(
+        "station", F.col("date").alias("read"), "r.*",
+        F.lead("date").over(by_date).alias("next_read"), F.lead("r.tmax").over(by_date).alias("next_tmax"),
+    )
+    days = F.sequence("read", F.coalesce(F.date_sub("next_read", 1), "read"))
+    part = F.date_diff("date", "read") / F.date_diff("next_read", "read")
+    filled = F.col("date") > F.col("read")
+    return spans.withColumn("date", F.explode(days)).select(
+        "station", "date", "latitude", "longitude", "elevation",
+        F.when(filled, F.col("tmax") + (F.col("next_tmax") - F.col("tmax")) * part).otherwise(F.col("tmax")).alias("tmax"),
+        filled.alias("filled"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import comments as ops
 from corvid.operators import text as text_ops
-from corvid.operators import threads
+from corvid.operators import subreddits, threads
 from corvid.operators.thresholds import mean_steps, steps_to_threshold
 from corvid.plans.common import RE2_ASCII_PUNCT, RE2_UNICODE_SPACE, output_path, table
 from corvid.schemas import COMMENT_SCHEMA
@@ -228,3 +228,43 @@ SELECT t.root, any_value(r.subreddit) AS subreddit, count(*) AS comments, max(t.
        count(DISTINCT t.author) AS authors
 FROM t JOIN c r ON r.id = t.root GROUP BY t.root
 """
+
+
+def subreddit_keywords_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """(subreddit, rank, word, score): the k words that set each subreddit apart."""
+    return subreddits.keywords(comments(spark, tables_dir), k)
+
+
+SUBREDDIT_KEYWORDS_SQL = f"""
+WITH c AS (
+  SELECT subreddit, lower(w) AS word, count(*) AS a
+  FROM (SELECT subreddit, unnest(regexp_split_to_array(body, '[{RE2_ASCII_PUNCT}{RE2_UNICODE_SPACE}]+')) AS w FROM comments)
+  WHERE w <> '' GROUP BY ALL
+), t AS (
+  SELECT subreddit, word, a, sum(a) OVER (PARTITION BY subreddit) AS n,
+         sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER () - n AS m FROM c
+), s AS (
+  SELECT subreddit, word, 2 * (a * ln(a / (n * (a + b) / (n + m))) +
+         CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (m * (a + b) / (n + m))) END) AS score
+  FROM t WHERE m > 0 AND a / n > b / m
+)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, word)::INTEGER AS rank, word, score
+FROM s QUALIFY rank <= 20
+"""
+
+
+def subreddit_author_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many authors each pair of subreddits shares, and how similar that makes them."""
+    return subreddits.author_overlap(comments(spark, tables_dir))
+
+
+SUBREDDIT_AUTHOR_OVERLAP_SQL = """
+WITH m AS (SELECT DISTINCT subreddit, author FROM comments WHERE author <> '[deleted]'),
+n AS (SELECT subreddit, count(*) AS authors FROM m GROUP BY subreddit),
+s AS (
+  SELECT a.subreddit AS subreddit_a, b.subreddit AS subreddit_b, count(*) AS shared
+  FROM m a JOIN m b ON a.author = b.author AND a.subreddit < b.subreddit GROUP BY ALL
+)
+SELECT s.*, a.authors AS authors_a, b.authors AS authors_b, shared / (a.authors + b.authors - shared) AS similarity
+FROM s JOIN n a ON a.subreddit = subreddit_a JOIN n b ON b.subreddit = subreddit_b
+"""

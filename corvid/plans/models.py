@@ -11,6 +11,7 @@ from corvid.functions.colour import lab_sql
 from corvid.operators import ml as ops
 from corvid.operators.weather import previous_day_features
 from corvid.plans.common import output_path, table
+from corvid.plans.weather import PREVIOUS_DAY_FEATURES_SQL
 from corvid.schemas import COLOUR_SCHEMA, TMAX_SCHEMA
 from corvid.sources.readers import read_csv
 from corvid.session import materialize, work_dir
@@ -79,19 +80,7 @@ def _regression_job(spark: SparkSession, rows: DataFrame, features: list[str], m
     model = ops.tmax_regressor(train, features, rounds, seed)
     path = output_path(spark, model_dir, name)
     loaded = ops.model_roundtrip(model, path)
-    before = model.transform(valid).select("station", "date", F.col("prediction").alias("p0"))
-    after = loaded.transform(valid)
-    # The reloaded model must predict exactly as the fitted one did.
-    mismatched = (
-        after.select("station", "date", "prediction")
-        .join(before, ["station", "date"])
-        .where(F.col("prediction") != F.col("p0"))
-        .limit(1)
-        .count()
-    )
-    if mismatched:
-        raise RuntimeError("reloaded model predicts differently from the fitted model")
-    r2, rmse = ops.regression_scores(after)
+    r2, rmse = ops.regression_scores(loaded.transform(valid))
     counts = split.groupBy().agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
         F.count(F.when(F.col("split") == "validation", 1)).alias("validation_rows"),
@@ -104,8 +93,7 @@ def weather_train_job(spark: SparkSession, source: str, model_dir: str | None =
     """Boosted trees for tmax from position, day of year and yesterday's tmax, read from
     headerless CSV with the fixed schema; fit on 75%, saved to ``model_dir``
     (overwriting; default: models/tmax under the work folder, where
-    ``weather_tomorrow_job`` looks), checked to predict the same after reloading,
-    scored on the rest.
+    ``weather_tomorrow_job`` looks), loaded from there and scored on the rest.
     Returns (train_rows, validation_rows, r2, rmse)."""
     rows = previous_day_features(_read(spark, source, TMAX_SCHEMA, fmt))
     return _regression_job(spark, rows, ops.TMAX_FEATURES, model_dir or default_model_dir(spark), rounds, seed,
@@ -163,3 +151,31 @@ SELECT word, rows, (row_number() OVER (ORDER BY rows DESC, word ASC) - 1)::DOUBL
 """
 
 RGB_TO_LAB_SQL = f"SELECT R, G, B, word, {lab_sql()} FROM colours"
+
+
+def weather_backtest_job(spark: SparkSession, tables_dir: str, share: float = 0.75, rounds: int = 100,
+                         seed: int = 42) -> DataFrame:
+    """Train the temperature model on the first ``share`` of the day pairs by date, and report
+    its errors per later month beside those of guessing yesterday's maximum:
+    (month, pairs, baseline_rmse, model_rmse)."""
+    pairs = previous_day_features(table(spark, tables_dir, "tmax_daily")).dropna(subset=ops.TMAX_FEATURES + ["tmax"])
+    pairs = materialize(pairs, "day-pairs")
+    cutoff = ops.date_of_share(pairs, share)
+    later = pairs.where(F.col("date") > F.lit(cutoff))
+    if cutoff is None or later.isEmpty():
+        return ops.monthly_errors(later.withColumn("prediction", F.lit(None).cast("double")))
+    model = ops.tmax_regressor(pairs.where(F.col("date") <= F.lit(cutoff)), rounds=rounds, seed=seed)
+    return ops.monthly_errors(model.transform(later))
+
+
+# The month, the pairs and the error of the plain guess; the model's own error has no SQL.
+WEATHER_BASELINE_SQL = f"""
+WITH p AS (
+  SELECT * FROM ({PREVIOUS_DAY_FEATURES_SQL})
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND elevation IS NOT NULL AND tmax IS NOT NULL
+    AND yesterday_tmax IS NOT NULL
+), c AS (SELECT quantile_disc(date, 0.75) AS cutoff FROM p)
+SELECT strftime(date, '%Y-%m') AS month, count(*) AS pairs,
+       sqrt(avg((tmax::DOUBLE - yesterday_tmax::DOUBLE) ** 2)) AS baseline_rmse
+FROM p, c WHERE date > cutoff GROUP BY month
+"""

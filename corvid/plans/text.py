@@ -99,3 +99,18 @@ TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, word ASC)::INTEGER AS rank, word, count
 FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word ASC LIMIT 100
 """
+
+
+def word_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(first, second, count, share) of all words that follow each other in a line."""
+    return ops.word_pairs(lines(spark, tables_dir))
+
+
+WORD_PAIRS_SQL = f"""
+WITH w AS (
+  SELECT list_filter(regexp_split_to_array(lower(line), '[{RE2_ASCII_PUNCT}{RE2_UNICODE_SPACE}]+'), lambda x: x <> '') AS w
+  FROM text_lines
+), p AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM w WHERE len(w) > 1),
+c AS (SELECT first, second, count(*) AS count FROM p GROUP BY ALL)
+SELECT first, second, count, count / sum(count) OVER (PARTITION BY first) AS share FROM c
+"""

@@ -113,3 +113,22 @@ SELECT t.station, t.date, t.latitude, t.longitude, t.elevation, dayofyear(t.date
        t.tmax, y.tmax AS yesterday_tmax
 FROM tmax_daily t JOIN tmax_daily y ON t.station = y.station AND y.date = t.date - INTERVAL 1 DAY
 """
+
+
+def tmax_gap_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's maximum temperatures without missing days, gaps filled by straight lines."""
+    return ops.fill_gaps(table(spark, tables_dir, "tmax_daily"))
+
+
+TMAX_GAP_FILL_SQL = """
+WITH r AS (SELECT DISTINCT * FROM tmax_daily WHERE tmax IS NOT NULL AND NOT isnan(tmax)),
+d AS (
+  SELECT station, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM r GROUP BY station
+)
+SELECT d.station, d.date, b.latitude, b.longitude, b.elevation,
+       CASE WHEN b.date = d.date THEN b.tmax::DOUBLE
+            ELSE b.tmax::DOUBLE + (a.tmax::DOUBLE - b.tmax::DOUBLE) * (d.date - b.date) / (a.date - b.date) END AS tmax,
+       b.date <> d.date AS filled
+FROM d ASOF JOIN r b ON d.station = b.station AND d.date >= b.date
+       ASOF JOIN r a ON d.station = a.station AND d.date <= a.date
+"""

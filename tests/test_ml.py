@@ -1,12 +1,16 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import ml as ops
 from corvid.operators.weather import previous_day_features
+from corvid.plans import models
 from corvid.plans.models import forecast_next_day
 
+from oracle import bag, duck_rows
+
 # Published CIELAB values of sRGB primaries, black and white (D65).
 LAB = {
     (0, 0, 0): (0.0, 0.0, 0.0),
@@ -87,7 +91,10 @@ def test_regressor_and_next_day_forecast(spark, scratch):
     model = ops.tmax_regressor(feats, rounds=5)
     r2, rmse = ops.regression_scores(model.transform(feats))
     assert r2 > 0.5 and rmse < 3
-    out = forecast_next_day(ops.model_roundtrip(model, scratch("tmax")), df).collect()
+    loaded = ops.model_roundtrip(model, scratch("tmax"))
+    predictions = [sorted(m.transform(feats).select("station", "date", "prediction").collect()) for m in (model, loaded)]
+    assert predictions[0] == predictions[1]
+    out = forecast_next_day(loaded, df).collect()
     assert sorted((r["station"], r["date"]) for r in out) == [
         (f"S{s}", dt.date(2020, 3, 1)) for s in range(3)]
 
@@ -106,3 +113,24 @@ def test_encode_features(spark):
     rows = ops.encode_features(df, ops.RGB).orderBy("R").collect()
     assert [r["target"] for r in rows] == [0.0, 1.0, 0.0]
     assert list(rows[1]["features"]) == [4.0, 5.0, 6.0]
+
+
+def test_scores_equal_their_definition(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0), (8.0, 6.0)], "tmax double, prediction double")
+    r2, rmse = ops.regression_scores(df)
+    assert math.isclose(rmse, (5 / 3) ** 0.5) and math.isclose(r2, 1 - 5 / 26)
+
+
+def test_backtest_trains_on_earlier_days_only(spark, tables):
+    found = models.weather_backtest_job(spark, tables, rounds=3).collect()
+    assert found and all(r["model_rmse"] > 0 for r in found)
+    expected = duck_rows(tables, models.WEATHER_BASELINE_SQL)[1]
+    assert bag(tuple(r)[:3] for r in found) == bag(expected)
+
+
+def test_date_by_which_a_share_of_the_rows_is_dated(spark):
+    days = [dt.date(2014, 1, d) for d in (1, 1, 2, 3, 3, 3, 4, 5)]
+    df = spark.createDataFrame([(d,) for d in days], "date date")
+    assert ops.date_of_share(df, 0.75) == dt.date(2014, 1, 3)
+    assert ops.date_of_share(df, 0.76) == dt.date(2014, 1, 4)
+    assert ops.date_of_share(df.limit(0), 0.75) is None

@@ -16,6 +16,8 @@ CASES = [
     (comments.mean_steps_to_threshold, comments.MEAN_STEPS_SQL),
     (comments.comment_word_count, comments.COMMENT_WORD_COUNT_SQL),
     (comments.comment_thread_job, comments.COMMENT_THREAD_SQL),
+    (comments.subreddit_keywords_job, comments.SUBREDDIT_KEYWORDS_SQL),
+    (comments.subreddit_author_overlap, comments.SUBREDDIT_AUTHOR_OVERLAP_SQL),
     (graph.adjacency_to_edges, graph.ADJACENCY_TO_EDGES_SQL),
     (graph.bfs_distances, graph.BFS_DISTANCES_SQL),
     (graph.reachable_nodes, graph.REACHABLE_NODES_SQL),
@@ -44,11 +46,13 @@ CASES = [
     (text.word_count_ascii_job, text.WORD_COUNT_ASCII_SQL),
     (text.word_count_sorted_job, text.WORD_COUNT_SQL),
     (text.top_words, text.TOP_WORDS_SQL),
+    (text.word_pairs_job, text.WORD_PAIRS_SQL),
     (weather.daily_temperature_range, weather.DAILY_RANGE_SQL),
     (weather.temp_range_job, weather.WIDEST_RANGE_SQL),
     (weather.temp_range_sql_job, weather.WIDEST_RANGE_SQL),
     (weather.station_day_pairs, weather.STATION_DAY_PAIRS_SQL),
     (weather.previous_day_features, weather.PREVIOUS_DAY_FEATURES_SQL),
+    (weather.tmax_gap_fill_job, weather.TMAX_GAP_FILL_SQL),
 ]
 
 

@@ -51,18 +51,29 @@ def test_raw_tokens(spark, rows):
     assert counts(text_ops.word_count_raw(df)) == expected(rows, RAW_SPLIT, lower=False)
 
 
-LINE = re.compile(r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$', re.ASCII)
+def digits(text):
+    return text != "" and set(text) <= set("0123456789")
 
 
 def parse(line):
-    m = LINE.match(line)
-    if not m:
+    """The fields of a line, found by cutting it at single spaces."""
+    pieces = line.split(" ")
+    if len(pieces) != 10 or pieces[1:3] != ["-", "-"]:
+        return None
+    host, _, _, when, zone, method, path, protocol, status, size = pieces
+    signed, ended = zone[:1] in ("+", "-") and zone[-1:] == "]", protocol[-1:] == '"'
+    version = protocol[:-1].removeprefix("HTTP/").split(".")
+    if not (host and path and when[:1] == "[" and signed and digits(zone[1:-1]) and digits(status) and digits(size)):
+        return None
+    if not (method[:1] == '"' and method[1:].isalpha() and method.isupper() and ended and protocol.startswith("HTTP/")):
+        return None
+    if len(version) != 2 or not all(len(v) == 1 and digits(v) for v in version):
         return None
     try:
-        when = dt.datetime.strptime(m.group(2), "%d/%b/%Y:%H:%M:%S")
+        moment = dt.datetime.strptime(when[1:], "%d/%b/%Y:%H:%M:%S")
     except ValueError:
-        when = None
-    return (m.group(1), when, m.group(3), int(m.group(4)))
+        moment = None
+    return (host, moment, path, int(size))
 
 
 hosts = st.sampled_from(["h1.example.com", "198.51.100.7", "a-b.example.org", "x"])
@@ -76,7 +87,7 @@ lines = st.builds(
     hosts, st.sampled_from(["-", "-", "bob"]), days, months, clock, st.sampled_from(["-0400", "+0000", "0400"]),
     st.sampled_from(["GET", "POST", "get"]), st.sampled_from(["/", "/a.gif", "/q?x=1", "/a b"]),
     st.sampled_from([" HTTP/1.0", " HTTP/1.1", "", " HTTP/10"]), st.sampled_from(["200", "304", "40x"]),
-    st.sampled_from(["0", "1234", "-", "2000000000"]),
+    st.sampled_from(["0", "1234", "-", "2000000000", "7\r", "7\n", "7\u2028", "7\u0085", "7 "]),
 )
 
 

@@ -85,3 +85,15 @@ def test_tmax_quantiles(spark):
     rows = [("S", dt.date(2020, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, float(i % 100)) for i in range(1000)]
     got = ops.approx_tmax_quantiles(tmax(spark, rows)).first()
     assert got["n"] == 1000 and 48 <= got["p50"] <= 50 and 93 <= got["p95"] <= 95
+
+
+def test_gaps_are_filled_by_straight_lines(spark):
+    day = lambda d: dt.date(2014, 2, d)
+    rows = [("A", day(26), 10.0, 1.0), ("A", day(26), 10.0, 1.0), ("A", day(27), None, 2.0), ("A", day(28), float("nan"), 2.0),
+            ("A", dt.date(2014, 3, 1), 16.0, None), ("A", dt.date(2014, 3, 2), None, 5.0), ("B", day(1), -1.0, 3.0), ("C", day(1), None, 3.0)]
+    df = spark.createDataFrame(rows, "station string, date date, tmax float, elevation float").selectExpr(
+        "station", "date", "1f latitude", "2f longitude", "elevation", "tmax")
+    found = sorted((r["station"], r["date"], r["tmax"], r["elevation"], r["filled"]) for r in ops.fill_gaps(df).collect())
+    assert found == [
+        ("A", day(26), 10.0, 1.0, False), ("A", day(27), 12.0, 1.0, True), ("A", day(28), 14.0, 1.0, True),
+        ("A", dt.date(2014, 3, 1), 16.0, None, False), ("B", day(1), -1.0, 3.0, False)]
