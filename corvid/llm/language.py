@@ -11,7 +11,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.llm.sampling import hashed_sample
+from corvid.llm.worker import shared
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
-# Words remembered per worker: about 150 bytes each.
+# Words remembered per worker, at about 150 bytes each, and their characters.
 MAX_WORDS = 500_000
+MAX_CHARACTERS = 20_000_000
 
 
 def subwords(word: str) -> list[int]:
@@ -63,18 +64,21 @@ class Scorer:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.words: dict[str, int] = {}
+        self.characters = 0
         self.rows = np.zeros((1 << 14, len(model.languages) + 1), np.float32)
 
     def logits(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Mean scores of each text, and whether it has a letter."""
         split = [(t or "").lower().split() or [""] for t in texts]
         flat = list(chain.from_iterable(split))
-        if len(self.words) > MAX_WORDS:
+        if len(self.words) > MAX_WORDS or self.characters > MAX_CHARACTERS:
             self.words.clear()
+            self.characters = 0
         for word in set(flat).difference(self.words):
             at = self.words[word] = len(self.words)
             if at == len(self.rows):
                 self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            self.characters += len(word)
             ids = subwords(word)
             self.rows[at, :-1] = self.model.weights[ids].sum(0)
             self.rows[at, -1] = len(ids)
@@ -84,10 +88,9 @@ class Scorer:
         return sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1] > 0
 
 
-@lru_cache(maxsize=1)
 def scorer(model: LanguageModel) -> Scorer:
-    """The worker's scorer: tasks that follow one another share the words it knows."""
-    return Scorer(model)
+    """The worker's scorer."""
+    return shared(Scorer, model)
 
 
 def labelled_passages(docs: DataFrame, rows: int = 3000, words: int = 100) -> list[tuple[str, str]]:
@@ -108,10 +111,13 @@ def labelled_passages(docs: DataFrame, rows: int = 3000, words: int = 100) -> li
 def train(
     passages: Sequence[tuple[str, str]], size: int = 16, epochs: int = 5, rate: float = 0.5, seed: int = 0
 ) -> LanguageModel:
-    """Fit a model on (passage, language) pairs; every fifth is kept for calibration."""
+    """Fit a model on (passage, language) pairs; every fifth is kept for calibration.
+
+    Without any pair the model knows no language and rejects every text.
+    """
     languages = tuple(sorted({lang for _, lang in passages}))
     if not languages:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), 1.0, 0.0)
     random = np.random.default_rng(seed)
     embed = random.uniform(-1, 1, (BUCKETS, size)) / size
     head = np.zeros((size, len(languages)))
@@ -161,6 +167,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     added = ["lang_pred", "lang_score", "lang_accepted"]
     docs = docs.drop(*added)
+    if not model.languages:
+        return docs.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("lang_score"),
+                           F.lit(False).alias("lang_accepted"))
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
     column = docs.columns.index("text")
 

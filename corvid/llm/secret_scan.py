@@ -41,9 +41,10 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The forest and the words it takes as known."""
+    """The forest and the words it takes as known. Without findings to learn from there is no
+    forest, and nothing counts as a secret."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     words: Sequence[str]
 
 
@@ -144,6 +145,8 @@ def train(findings: DataFrame, words: Sequence[str], trees: int = 30, depth: int
     """Fit a forest on labelled findings (before, value, after, label of 0 or 1)."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7)
     usable = findings.where("length(value) > 0").repartition(4)
+    if usable.isEmpty():
+        return SecretModel(None, words)
     return SecretModel(forest.fit(_features(usable, words).select("features", "label")), words)
 
 
@@ -180,6 +183,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, chance: float = 0.5) -> Da
     any. Null and empty texts hold none; repeated rows repeat their findings. Other columns
     are not read.
     """
+    if model.forest is None:
+        return docs.limit(0).select("doc_id", F.lit(0).alias("start"), F.lit("").alias("value"), F.lit(0.0).alias("probability"))
     # A whole run behind a name matches both patterns.
     assigned = F.filter(
         _places(F.col("text"), ASSIGNED, 1), lambda p: F.regexp_extract(p["match"], f"{RUN}$", 0) != p["value"]
@@ -202,13 +207,16 @@ def find_secrets(docs: DataFrame, model: SecretModel, chance: float = 0.5) -> Da
 
 def redact(docs: DataFrame, secrets: DataFrame, mask: str = "<secret>") -> DataFrame:
     """``docs`` with every occurrence of its own secrets masked; n_chars follows the text."""
-    found = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("value").alias("_secrets"))
+    # Longer than any column of the documents, so that it can't be one of them.
+    mark = "_" * (1 + max(map(len, docs.columns)))
+    doc, held = f"{mark}doc", f"{mark}secrets"
+    found = secrets.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("value").alias(held))
     # The longest first: one may be part of another.
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
+    longest = F.array_sort(held, lambda a, b: F.length(b) - F.length(a))
     text = F.aggregate(longest, F.col("text"), lambda text, s: F.replace(text, s, F.lit(mask)))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    changed = joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text))
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc)), "left")
+    changed = joined.withColumn("text", F.when(F.col(held).isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
         size = F.length("text").cast("long")
-        changed = changed.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(size))
+        changed = changed.withColumn("n_chars", F.when(F.col(held).isNull(), F.col("n_chars")).otherwise(size))
     return changed.select(docs.columns)

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
-# Parts kept per worker: about 200 bytes each.
-MAX_PARTS = 800_000
+from corvid.llm.worker import shared
+
+# Parts and ids kept per worker: about 80 MB. A worker that has more keeps the first half of
+# them, as common words are met early.
+MAX_PARTS = 600_000
+MAX_IDS = 6_000_000
 # Strings that may stand between parts encoded together: a tokenizer serves with the first
 # that is one id to it.
 SEPARATORS = ("\n", " \x01 ")
@@ -31,6 +34,14 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+class Parts(dict[str, int]):
+    """Numbers parts of texts in the order in which they are first asked for."""
+
+    def __missing__(self, part: str) -> int:
+        number = self[part] = len(self)
+        return number
+
+
 class Encoder:
     """Encodes texts without special tokens; their strings in a text are ordinary text."""
 
@@ -42,8 +53,30 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         single = ((s, self._ids([s])[0]) for s in SEPARATORS)
         self.separator = next(((s, ids[0]) for s, ids in single if len(ids) == 1), None)
-        self.parts: dict[str, tuple[int, ...]] = {}
-        self.unsafe: set[str] = set()
+        # The ids of part i are ``ids[first[i] : first[i] + count[i]]``; a count of -1 marks a
+        # part whose text has to be encoded whole.
+        self.parts = Parts()
+        self.ids = np.empty(0, np.uint32)
+        self.first = np.empty(0, np.int64)
+        self.count = np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Drop the parts met last, at least half of all."""
+        kept = min(len(self.parts) // 2, int(np.searchsorted(self.first, MAX_IDS // 2)))
+        end = int(self.first[kept])
+        self.parts = Parts(islice(self.parts.items(), kept))
+        self.ids, self.first, self.count = self.ids[:end].copy(), self.first[:kept].copy(), self.count[:kept].copy()
+
+    def _learn(self, parts: Sequence[str]) -> None:
+        """Encode parts that have just got their numbers."""
+        found = self._part_ids([p for p in parts if self._is_safe(p)])
+        coded = [found.get(p) for p in parts]
+        count = np.fromiter((-1 if c is None else len(c) for c in coded), np.int64, len(coded))
+        ids = np.fromiter(chain.from_iterable(filter(None, coded)), np.uint32)
+        taken = np.maximum(count, 0)
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(taken) - taken])
+        self.count = np.concatenate([self.count, count])
+        self.ids = np.concatenate([self.ids, ids])
 
     def _ids(self, texts: Sequence[str]) -> list[tuple[int, ...]]:
         return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,30 +110,35 @@ class Encoder:
 
         A null text is an empty one. ``end`` is appended to every text.
         """
-        cut = [(t or "").replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self.parts, self.unsafe))
-        self.unsafe.update(p for p in new if not self._is_safe(p))
-        fresh = [p for p in new if p not in self.unsafe]
-        found = self._part_ids(fresh)
-        if len(self.parts) + len(found) <= MAX_PARTS:
-            self.parts.update(found)
-            lookup = self.parts.__getitem__
-        else:
-            known = self.parts | found
-            lookup = known.__getitem__
-        last = [] if end is None else [(end,)]
-        ids: list[np.ndarray] = []
-        for text, parts in zip(texts, cut, strict=True):
-            if "\0" in (text or "") or not self.unsafe.isdisjoint(parts):
-                coded = self._ids([text]) if text else []
-            else:
-                coded = list(map(lookup, parts))
-            ids.append(np.fromiter(chain.from_iterable(coded + last), np.uint32))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return (np.concatenate(ids) if ids else np.empty(0, np.uint32)), lengths
-
-
-@lru_cache(maxsize=1)
+        if len(self.parts) > MAX_PARTS or len(self.ids) > MAX_IDS:
+            self._forget()
+        cut = [t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if t else [] for t in texts]
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        known = len(self.parts)
+        part = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum()))
+        self._learn(list(islice(self.parts, known, None)))
+        count, ends = self.count[part], np.cumsum(sizes)
+        whole = np.zeros(len(cut), bool)
+        whole[np.searchsorted(ends, np.flatnonzero(count < 0), "right")] = True
+        whole |= np.fromiter(("\0" in (t or "") for t in texts), bool, len(cut))
+        count[np.repeat(whole, sizes)] = 0
+        upto = np.cumsum(count)
+        lengths = np.diff(np.append(0, upto)[ends], prepend=0)
+        # The place of every id: its part's first one, and how far it lies behind that.
+        ids = self.ids[np.repeat(self.first[part] - upto + count, count) + np.arange(upto[-1] if len(upto) else 0)]
+        if not whole.any() and end is None:
+            return ids, lengths
+        pieces = np.split(ids, np.cumsum(lengths)[:-1]) if len(cut) else []
+        for i, coded in zip(np.flatnonzero(whole), self._ids([texts[i] for i in np.flatnonzero(whole)]), strict=True):
+            pieces[i] = np.array(coded, np.uint32)
+            lengths[i] = len(coded)
+        if end is not None:
+            last = np.array([end], np.uint32)
+            pieces = list(chain.from_iterable((p, last) for p in pieces))
+            lengths = lengths + 1
+        return (np.concatenate(pieces) if pieces else ids), lengths
+
+
 def encoder(definition: str) -> Encoder:
-    """The worker's encoder: tasks that follow one another share what it has learnt."""
-    return Encoder(definition)
+    """The worker's encoder."""
+    return shared(Encoder, definition)
