@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.running import hash_buckets, running_total
+from corvid.session import materialize
 
 # 2**64 divided by the golden ratio: multiples modulo 2**64 are the golden-ratio points.
 GOLDEN_STEP = 0x9E3779B97F4A7C15
@@ -207,3 +209,25 @@ def mixed_documents(mixture: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select(*(fields[c].alias(c) for c in columns))
     )
 
+
+def mixed(docs: DataFrame, **settings) -> DataFrame:
+    """``mixed_documents`` of the mixture of ``docs`` (doc_id, source, text and others).
+
+    Only ids and sizes go through the mixture. Texts join it by their row's place in its
+    file, so that they are moved once to meet their visits and once to get in order.
+    ``settings`` are those of ``mix``. A column ``size`` of the documents is kept as it is.
+    """
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:  # not read from files
+        placed = materialize(docs, "documents").select("*", *place)
+    sized = placed.select("_file", "_row", "doc_id", "source", word_count(F.col("text")).alias("size"))
+    taken = mix(materialize(sized, "sizes"), **settings).where("size(visits) > 0")
+    visits = taken.select("row._file", "row._row", F.col("row.size").alias("_size"), "visits")
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "size"]
+    own = [F.col("size").alias("_own_size")] if "size" in docs.columns else []
+    row = F.struct(*columns, *own, F.col("_size").alias("size")).alias("row")
+    names = ["_own_size" if c == "size" else c for c in docs.columns]
+    found = placed.join(visits, ["_file", "_row"]).select(row, "visits")
+    return mixed_documents(found, names).withColumnsRenamed({"_own_size": "size"} if own else {})
