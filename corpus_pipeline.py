@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corvid.llm import jobs, language, mixing, near_duplicates, packing, secret_scan
 from corvid.llm.tokens import tokenizer_json
@@ -57,12 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Documents without words go; repeated rows count as documents of their own.
     """
-
-    def mixed(docs: DataFrame) -> DataFrame:
-        sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-        return mixing.mixed_documents(mixing.mix(sized), docs.columns)
-
-    return _beside(docs, ["size"], mixed)
+    return mixing.mixed(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
