@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 
 from corvid.session import DEFAULT_BROADCAST_ROWS, materialize
 
+# The search stores its levels as one table whenever there are more, so that a round reads
+# few tables however long the paths are.
+MERGE_LEVELS = 8
+
 BFS_SCHEMA = T.StructType(
     [
         T.StructField("node", T.LongType()),
@@ -90,6 +94,8 @@ def bfs(edges: DataFrame, source: int, max_hops: int | None = 6, target: int | N
         if target is not None:
             found = not new.where(F.col("node") == F.lit(target)).isEmpty()
         levels.append(new)
+        if len(levels) > MERGE_LEVELS:
+            levels = [materialize(_union(levels), "bfs-known")]
         frontier = new
         if on_round is not None:
             on_round(hop, _union(levels))
@@ -98,6 +104,7 @@ def bfs(edges: DataFrame, source: int, max_hops: int | None = 6, target: int | N
 
 
 def _union(levels: list[DataFrame]) -> DataFrame:
+    """All rows of the tables ``levels``."""
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)

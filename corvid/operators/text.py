@@ -53,34 +53,42 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "word", "count")
 
 
-def _summaries(k: int):
-    """Per-task frequent-item summary: exact counts of the task's words, cut to at
-    most k counters by subtracting the (k+1)-th largest count (Misra-Gries)."""
+def cut_back(counts: Counter, k: int) -> Counter:
+    """At most k counters: all are lowered by the (k+1)-th largest count (Misra-Gries)."""
+    if len(counts) <= k:
+        return counts
+    ranked = counts.most_common(k + 1)
+    cut = ranked[k][1]
+    return Counter({w: c - cut for w, c in ranked[:k] if c > cut})
+
+
+def _summaries(k: int, room: int):
+    """Per-task frequent-item summary of k counters. While the task reads, it keeps up to
+    ``room`` counters besides the words of one batch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for pdf in batches:
             counts.update(pdf["word"].value_counts().to_dict())
-        if not counts:
-            return
-        ranked = counts.most_common(k + 1)
-        cut = ranked[k][1] if len(ranked) > k else 0
-        kept = [(w, c - cut) for w, c in ranked[:k] if c > cut]
+            counts = cut_back(counts, max(k, room))
+        kept = cut_back(counts, k)
         if kept:
-            yield pd.DataFrame(kept, columns=["word", "count"])
+            yield pd.DataFrame(list(kept.items()), columns=["word", "count"])
 
     return run
 
 
-def approx_top_words(word_rows: DataFrame, k: int = 100) -> DataFrame:
+def approx_top_words(word_rows: DataFrame, k: int = 100, room: int = 50_000) -> DataFrame:
     """Frequent words with counts in one pass, in bounded memory per task.
 
     Each task reduces its words to at most k counters; the summaries are added per
     word and cut once more at the (k+1)-th largest total. Every word occurring more
     than N/(k+1) times survives, and each estimate is at most N/(k+1) below the
-    exact count (mergeable Misra-Gries summaries). Returns (word, count_estimate).
+    exact count (mergeable Misra-Gries summaries). ``room`` is the number of counters a
+    task may hold while it reads; more make the estimates closer, fewer never break the
+    bound. Returns (word, count_estimate).
     """
-    summaries = word_rows.select("word").mapInPandas(_summaries(k), "word string, count long")
+    summaries = word_rows.select("word").mapInPandas(_summaries(k, room), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
     top = merged.orderBy(F.desc("count"), F.asc("word")).limit(k + 1)
     everything = Window.partitionBy(F.lit(0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import text as ops
 from corvid.plans.common import RE2_ASCII_PUNCT, RE2_UNICODE_SPACE, output_path, table
+from corvid.session import work_dir
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,12 +59,13 @@ def word_count_sorted_job(spark: SparkSession, tables_dir: str, output: str | No
     """The improved word count written as exactly one file of ``word count`` lines in
     word order.
 
-    The words are counted in parallel. A single task then sorts and writes the counts, one
-    row per distinct word, since they go to a single file.
+    Many tasks count the words, sort them by range and store them. A single task then only
+    copies the sorted parts, one after the other, into the file.
     """
     out = output_path(spark, output, "word-count-sorted")
-    counts = ops.word_count(lines(spark, tables_dir)).orderBy("word").coalesce(1)
-    _write_counts(counts, out, " ")
+    work_dir(spark)  # names the folder for checkpoints
+    counts = ops.word_count_sorted(lines(spark, tables_dir)).checkpoint()
+    _write_counts(counts.coalesce(1), out, " ")
     return _read_counts(spark, out, " ").orderBy("word")
 
 

@@ -81,3 +81,12 @@ def test_path_joins_each_level_once(spark):
     assert [tuple(r) for r in path.collect()] == [(i, i + 1) for i in range(7)]
     plan = path._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") <= 6
+
+
+def test_search_along_a_chain_and_back(spark):
+    chain = spark.range(20).selectExpr("id src", "id + 1 dst")
+    back = spark.range(20).selectExpr("id + 1 src", "id dst")
+    seen = []
+    found = ops.bfs(chain.union(back), 0, max_hops=None, on_round=lambda i, known: seen.append(known.count()))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, None, 0), *((i, i - 1, i) for i in range(1, 21))]
+    assert seen == [*range(2, 22), 21]

@@ -75,6 +75,8 @@ def test_word_count_sorted_writes_one_file(spark, tables, scratch):
     text.word_count_sorted_job(spark, tables, output=out)
     files = spark.read.text(out).inputFiles()
     assert len(files) == 1
+    words = [r["value"].rsplit(" ", 1)[0] for r in spark.read.text(out).collect()]
+    assert len(words) > 1 and words == sorted(words)
 
 
 def test_json_comment_records_round_trip(spark, tables, scratch):

@@ -63,20 +63,23 @@ def test_top_words_ranks_ties_by_word(spark):
     assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 3)]
 
 
-def test_approx_top_words_error_bound(spark):
+@pytest.mark.parametrize("room", [20, 50_000])
+def test_approx_top_words_error_bound(spark, room):
     # Skewed made-up vocabulary spread over many partitions.
     words = [f"w{i % 37}" if i % 3 else f"h{i % 5}" for i in range(20000)] + [f"u{i}" for i in range(3000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(16)
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
     k = 20
     exact = Counter(words)
     n = len(words)
-    got = {r["word"]: r["count_estimate"] for r in ops.approx_top_words(df, k).collect()}
+    got = {r["word"]: r["count_estimate"] for r in ops.approx_top_words(df, k, room).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(got) <= k
     for w, c in exact.items():
         if c > n / k:
             assert w in got
     for w, est in got.items():
-        assert exact[w] - n / k <= est <= exact[w] + n / k
+        assert exact[w] - n / k <= est <= exact[w]
 
 
 def test_approx_distinct_words(spark):
