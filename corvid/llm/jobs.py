@@ -32,7 +32,8 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
     """Put all documents into shards by their id, and say where each would be with one more
     shard, which takes documents only into itself."""
     docs = _table(spark, tables_dir, "documents")
-    placed = sharding.assign_shards(docs, sharding.even_tree(shards), sharding.even_tree(shards + 1))
+    tree = sharding.even_tree(shards)
+    placed = sharding.assign_shards(docs, tree, sharding.with_new_shard(tree))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )

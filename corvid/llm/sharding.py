@@ -21,15 +21,20 @@ Tree = Sequence[Sequence[Sequence[float]]]
 
 
 def even_tree(shards: int, per_rack: int = 4, racks: int = 3) -> Tree:
-    """A tree of ``shards`` shards of weight 1, filled region by region.
-
-    Where ``shards`` fills its regions, one more shard opens a region of its own, so it
-    is the only subtree whose weight changes and only it gains documents.
-    """
+    """A tree of ``shards`` shards of weight 1, filled region by region."""
     full = [[1.0] * min(per_rack, shards - at) for at in range(0, shards, per_rack)]
     return [full[at : at + racks] for at in range(0, len(full), racks)]
 
 
+def with_new_shard(tree: Tree, weight: float = 1.0) -> Tree:
+    """``tree`` and one more shard, numbered last, in a region of its own.
+
+    That region is the only subtree whose weight changes, so whatever shards the tree has,
+    documents move into the new shard only.
+    """
+    return [*tree, [[weight]]]
+
+
 def _draw(key: Column, level: int, children: Column) -> Column:
     """The number of the child that ``key`` draws from array<struct<node, weight>>."""
 

@@ -55,16 +55,22 @@ def test_encoder_equals_whole_text_encoding(name, tables, spark):
     assert ids.tolist() == [i for e in expected for i in e]
 
 
-def test_shards_number_their_rows_and_grow_into_the_new_shard_only(spark, odd, none):
+@pytest.mark.parametrize("shards", [1, 24, 25, 30])
+def test_shards_number_their_rows_and_grow_into_the_new_shard_only(spark, odd, none, shards):
     wide = spark.range(5000).selectExpr("id doc_id", "'t' text")
-    tree, grown = sharding.even_tree(24), sharding.even_tree(25)
+    tree = sharding.even_tree(shards)
+    grown = sharding.with_new_shard(tree)
     for docs in (wide, odd, none):
         rows = sharding.assign_shards(docs, tree, grown).collect()
         assert len(rows) == docs.count()
         for shard in {r.shard for r in rows}:
             slots = sorted(r.slot for r in rows if r.shard == shard)
             assert slots == list(range(len(slots)))
-        assert {r.grown_shard for r in rows if r.grown_shard != r.shard} <= {24}
+        assert {r.grown_shard for r in rows if r.grown_shard != r.shard} <= {shards}
+        if docs is wide:
+            sizes = Counter(r.shard for r in rows)
+            assert len(sizes) == shards and max(sizes.values()) < 1.5 * 5000 / shards
+            assert 0.5 < sum(r.grown_shard == shards for r in rows) * (shards + 1) / 5000 < 1.5
 
 
 def test_heavier_shard_only_gains_from_outside_its_rack(spark):
