@@ -11,12 +11,13 @@ give no rows for an empty table. What they do with repeated rows is said for eac
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.llm import jobs, language, mixing, near_duplicates, packing, secret_scan
 from corvid.llm.tokens import tokenizer_json
-from corvid.session import materialize
+from corvid.session import materialize, store_result
 
 
 def _beside(docs: DataFrame, names: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -75,8 +76,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``."""
+    """Apply all stages to the documents of ``tables_dir``.
+
+    What each stage keeps stays in the work folder; its intermediate tables are deleted.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, tables_dir)
+    for name, stage in STAGES:
+        docs = store_result(spark, partial(stage, spark, docs, tables_dir), name.replace(" ", "-"))
+    return docs

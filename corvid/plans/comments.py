@@ -11,6 +11,7 @@ from corvid.operators import subreddits, threads
 from corvid.operators.thresholds import mean_steps, steps_to_threshold
 from corvid.plans.common import RE2_ASCII_PUNCT, RE2_UNICODE_SPACE, output_path, table
 from corvid.schemas import COMMENT_SCHEMA
+from corvid.session import store_result
 from corvid.sources.readers import read_json
 from corvid.sources.sinks import write_json, write_json_arrays
 
@@ -210,7 +211,7 @@ GROUP BY 1, 2
 def comment_thread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(root, subreddit, comments, depth, authors) of every conversation: a comment that
     answers no other one, with all direct and indirect replies to it."""
-    return threads.conversations(comments(spark, tables_dir))
+    return store_result(spark, lambda: threads.conversations(comments(spark, tables_dir)), "comment-threads")
 
 
 COMMENT_THREAD_SQL = """

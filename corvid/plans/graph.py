@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corvid.operators import components, pagerank
 from corvid.operators import graph as ops
 from corvid.plans.common import output_path, table
-from corvid.session import materialize
+from corvid.session import materialize, store_result
 from corvid.sources.sinks import write_lines
 
 
@@ -72,7 +72,7 @@ def shortest_path_job(spark: SparkSession, tables_dir: str, source: int = 1, tar
 
 def reachable_nodes(spark: SparkSession, tables_dir: str, source: int = 1) -> DataFrame:
     """(node, distance) of every node reachable from ``source``."""
-    return ops.reachable_nodes(edges(spark, tables_dir), source)
+    return store_result(spark, lambda: ops.reachable_nodes(edges(spark, tables_dir), source), "reachable-nodes")
 
 
 def hop_distance_histogram(spark: SparkSession, tables_dir: str, source: int = 1, max_hops: int = 6) -> DataFrame:
@@ -87,12 +87,12 @@ def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, component): the smallest node that each node hangs together with."""
-    return components.connected_components(links(spark, tables_dir))
+    return store_result(spark, lambda: components.connected_components(links(spark, tables_dir)), "node-components")
 
 
 def pagerank_job(spark: SparkSession, tables_dir: str, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """(node, rank) of every node, each within the relative ``tolerance`` of its exact rank."""
-    return pagerank.pagerank(links(spark, tables_dir), damping, tolerance)
+    return store_result(spark, lambda: pagerank.pagerank(links(spark, tables_dir), damping, tolerance), "node-ranks")
 
 
 ADJACENCY_TO_EDGES_SQL = """

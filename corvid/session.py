@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 # Largest number of rows a side may have to be shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Folders that ``materialize`` filled for the result being stored, if there is one.
+_filled: ContextVar[list[str] | None] = ContextVar("filled", default=None)
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
@@ -79,10 +84,39 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     back: one job computes and stores the rows, lineage is cut, and counts of the result
     come from file footers. Survives the loss of any executor."""
     path = fresh_path(df.sparkSession, name)
+    if (filled := _filled.get()) is not None:
+        filled.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The rows of ``compute()``, stored like those of ``materialize``.
+
+    The tables that ``materialize`` stored on the way are deleted, also after a failure, so
+    that of a job with many rounds only the result stays. Don't use them after this.
+    """
+    path = fresh_path(spark, name)
+    outer = _filled.get()
+    if outer is not None:
+        outer.append(path)
+    filled: list[str] = []
+    _filled.set(filled)
+    try:
+        compute().write.parquet(path)
+    finally:
+        _filled.set(outer)
+        for table in filled:
+            _delete(spark, table)
+    return spark.read.parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder through its own file system, wherever that is."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
