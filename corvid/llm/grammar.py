@@ -29,6 +29,18 @@ class Grammar:
         return np.concatenate([np.ones(self.base, np.int64), self.lengths])[symbols]
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that ``symbols`` stand for."""
+        if len(symbols) <= len(self.rules):
+            return self._unfold(symbols)
+        # Each rule is unfolded once, and copied to wherever it occurs.
+        ids = np.concatenate([np.arange(self.base), self._unfold(self.base + np.arange(len(self.rules)))])
+        width = np.concatenate([np.ones(self.base, np.int64), self.lengths])
+        first, width = (np.cumsum(width) - width)[symbols], width[symbols]
+        places = np.repeat(first - np.cumsum(width) + width, width)
+        places += np.arange(len(places))
+        return ids[places]
+
+    def _unfold(self, symbols: np.ndarray) -> np.ndarray:
         while len(symbols) and symbols.max() >= self.base:
             pair = symbols >= self.base
             at = np.arange(len(symbols)) + np.cumsum(pair) - pair
@@ -68,7 +80,8 @@ class Grammar:
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
     """The place of each pair in a round's table, by multiplicative hashing."""
-    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)
+    bits = 8 * pairs.itemsize
+    return (pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)) >> pairs.dtype.type(bits - SLOTS)
 
 
 def compress(ids: np.ndarray, rounds: int = 8, least: int = 8, most_rules: int = 12_000) -> Grammar:
@@ -77,14 +90,16 @@ def compress(ids: np.ndarray, rounds: int = 8, least: int = 8, most_rules: int =
     A round takes the most frequent pairs that occur ``least`` times or more; it ends the
     work when it saves less than 1% of the symbols.
     """
-    symbols = ids.astype(np.int64)
-    base = int(symbols.max()) + 1 if len(symbols) else 0
+    base = int(ids.max()) + 1 if len(ids) else 0
+    # Two symbols make one number, of 32 bits if that is enough.
+    half = 16 if base + most_rules <= 1 << 16 else 32
+    symbols = ids.astype(np.uint32 if half == 16 else np.uint64)
     rules, lengths = np.empty((0, 2), np.int64), np.empty(0, np.int64)
     for _ in range(rounds):
         room = most_rules - len(rules)
         if len(symbols) < 2 or not room:
             break
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs = symbols[:-1] << half | symbols[1:]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(edges, len(ordered)))
@@ -101,10 +116,12 @@ def compress(ids: np.ndarray, rounds: int = 8, least: int = 8, most_rules: int =
         place = np.arange(len(at))
         starts = np.concatenate([[True], np.diff(at) > 1])[: len(at)]
         at = at[(place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0]
-        used, number = np.unique(which[at], return_inverse=True)
-        new = np.stack([chosen[used] >> 32, chosen[used] & (2**32 - 1)], 1)
+        which = which[at]
+        is_used = np.bincount(which, minlength=len(chosen)) > 0
+        used = chosen[is_used]
+        new = np.stack([used >> half, used & ((1 << half) - 1)], 1).astype(np.int64)
         widths = np.concatenate([np.ones(base, np.int64), lengths])
-        symbols[at] = base + len(rules) + number
+        symbols[at] = base + len(rules) + (np.cumsum(is_used) - 1)[which]
         rules = np.concatenate([rules, new])
         lengths = np.concatenate([lengths, widths[new].sum(1)])
         keep = np.ones(len(symbols), bool)
@@ -112,4 +129,4 @@ def compress(ids: np.ndarray, rounds: int = 8, least: int = 8, most_rules: int =
         symbols = symbols[keep]
         if len(at) < 0.01 * len(keep):
             break
-    return Grammar(base, rules, lengths, symbols)
+    return Grammar(base, rules, lengths, symbols.astype(np.int64))

@@ -9,8 +9,8 @@ that doesn't hold, are encoded whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import chain, islice
+from collections.abc import Iterable, Sequence
+from itertools import chain, compress, islice
 
 import numpy as np
 
@@ -54,78 +54,77 @@ class Encoder:
         single = ((s, self._ids([s])[0]) for s in SEPARATORS)
         self.separator = next(((s, ids[0]) for s, ids in single if len(ids) == 1), None)
         # The ids of part i are ``ids[first[i] : first[i] + count[i]]``; a count of -1 marks a
-        # part whose text has to be encoded whole.
+        # part whose text has to be encoded whole. What lies behind them is spare room.
         self.parts = Parts()
+        self.n_ids = 0
         self.ids = np.empty(0, np.uint32)
-        self.first = np.empty(0, np.int64)
-        self.count = np.empty(0, np.int64)
+        self.first = np.empty(0, np.int32)
+        self.count = np.empty(0, np.int32)
 
     def _forget(self) -> None:
         """Drop the parts met last, at least half of all."""
-        kept = min(len(self.parts) // 2, int(np.searchsorted(self.first, MAX_IDS // 2)))
-        end = int(self.first[kept])
+        known = len(self.parts)
+        kept = min(known // 2, int(np.searchsorted(self.first[:known], MAX_IDS // 2)))
+        self.n_ids = int(self.first[kept])
         self.parts = Parts(islice(self.parts.items(), kept))
-        self.ids, self.first, self.count = self.ids[:end].copy(), self.first[:kept].copy(), self.count[:kept].copy()
 
     def _learn(self, parts: Sequence[str]) -> None:
-        """Encode parts that have just got their numbers."""
-        found = self._part_ids([p for p in parts if self._is_safe(p)])
-        coded = [found.get(p) for p in parts]
-        count = np.fromiter((-1 if c is None else len(c) for c in coded), np.int64, len(coded))
-        ids = np.fromiter(chain.from_iterable(filter(None, coded)), np.uint32)
-        taken = np.maximum(count, 0)
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(taken) - taken])
-        self.count = np.concatenate([self.count, count])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def _ids(self, texts: Sequence[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _part_ids(self, parts: Sequence[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of each part. A hundred are encoded at a time, as one text: that costs a
-        third less than one by one."""
-        if self.separator is None:
-            return dict(zip(parts, self._ids(parts), strict=True))
+        """Encode parts that have just got their numbers, the latest ones."""
+        safe = np.fromiter(map(self._is_safe, parts), bool, len(parts))
+        ids, sizes = self._part_ids(list(compress(parts, safe)))
+        count = np.full(len(parts), -1, np.int32)
+        count[safe] = sizes
+        taken, known = np.maximum(count, 0), len(self.parts) - len(parts)
+        self.first = _put(self.first, known, self.n_ids + np.cumsum(taken) - taken)
+        self.count = _put(self.count, known, count)
+        self.ids = _put(self.ids, self.n_ids, ids)
+        self.n_ids += len(ids)
+
+    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _part_ids(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, and how many each has. A hundred are encoded at a time, as one
+        text: that costs a third less than one by one."""
+        if self.separator is None or "\n" in parts:
+            coded = self._ids(parts)
+            return _flat(coded), np.fromiter(map(len, coded), np.int64, len(coded))
         between, mark = self.separator
-        plain = [p for p in parts if "\n" not in p and "\x01" not in p]
-        groups = [plain[at : at + 100] for at in range(0, len(plain), 100)]
-        found: dict[str, tuple[int, ...]] = {}
-        for group, ids in zip(groups, self._ids([between.join(g) for g in groups]), strict=True):
-            start = 0
-            for part in group[:-1]:
-                stop = ids.index(mark, start)
-                found[part] = ids[start:stop]
-                start = stop + 1
-            found[group[-1]] = ids[start:]
-        rest = [p for p in parts if p not in found]
-        return found | dict(zip(rest, self._ids(rest), strict=True))
+        coded = self._ids([between.join(parts[at : at + 100]) for at in range(0, len(parts), 100)])
+        ids = _flat(chain.from_iterable((c, (mark,)) for c in coded))
+        marks = ids == mark
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
 
     @staticmethod
     def _is_safe(part: str) -> bool:
         core = part[1:] if part[:1] == " " else part
-        return part == "\n" or (core != "" and core == core.strip())
+        return part == "\n" or (core != "" and core == core.strip() and "\x01" not in core)
 
     def encode(self, texts: Sequence[str | None], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text.
 
         A null text is an empty one. ``end`` is appended to every text.
         """
-        if len(self.parts) > MAX_PARTS or len(self.ids) > MAX_IDS:
+        if len(self.parts) > MAX_PARTS or self.n_ids > MAX_IDS:
             self._forget()
         cut = [t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if t else [] for t in texts]
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
         known = len(self.parts)
-        part = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum()))
-        self._learn(list(islice(self.parts, known, None)))
+        part = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(cut)), np.int32, int(sizes.sum()))
+        if len(self.parts) > known:
+            # The new ones are the last: walking back to them doesn't pass all others.
+            self._learn(list(islice(reversed(self.parts), len(self.parts) - known))[::-1])
         count, ends = self.count[part], np.cumsum(sizes)
-        whole = np.zeros(len(cut), bool)
+        whole = np.fromiter(("\0" in (t or "") for t in texts), bool, len(cut))
         whole[np.searchsorted(ends, np.flatnonzero(count < 0), "right")] = True
-        whole |= np.fromiter(("\0" in (t or "") for t in texts), bool, len(cut))
-        count[np.repeat(whole, sizes)] = 0
+        if whole.any():
+            count[np.repeat(whole, sizes)] = 0
         upto = np.cumsum(count)
         lengths = np.diff(np.append(0, upto)[ends], prepend=0)
         # The place of every id: its part's first one, and how far it lies behind that.
-        ids = self.ids[np.repeat(self.first[part] - upto + count, count) + np.arange(upto[-1] if len(upto) else 0)]
+        places = np.repeat((self.first[part] - upto + count).astype(np.int32), count)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = self.ids[places]
         if not whole.any() and end is None:
             return ids, lengths
         pieces = np.split(ids, np.cumsum(lengths)[:-1]) if len(cut) else []
@@ -139,6 +138,22 @@ class Encoder:
         return (np.concatenate(pieces) if pieces else ids), lengths
 
 
+def _flat(coded: Iterable[Sequence[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(coded), np.uint32)
+
+
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``at`` on. It is only copied when it has to grow, and then
+    to twice the room, so that many small additions cost little."""
+    upto = at + len(values)
+    if upto > len(array):
+        grown = np.empty(2 * upto, array.dtype)
+        grown[:at] = array[:at]
+        array = grown
+    array[at:upto] = values
+    return array
+
+
 def encoder(definition: str) -> Encoder:
     """The worker's encoder."""
     return shared(Encoder, definition)

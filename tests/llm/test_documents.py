@@ -321,6 +321,23 @@ def test_parts_encoded_together_give_the_ids_of_the_whole_text(name):
     assert ids.tolist() == [i for w in whole for i in w]
 
 
+def test_an_encoder_keeps_its_arrays_when_it_learns_a_few_words():
+    tokenizer = Encoder(tokenizer_json("byte_bpe_50k.json"))
+    tokenizer.encode([" ".join(f"made{i}" for i in range(2000))])
+    kept = tokenizer.ids, tokenizer.first, tokenizer.count
+    tokenizer.encode(["three other words"])
+    assert all(a is b for a, b in zip(kept, (tokenizer.ids, tokenizer.first, tokenizer.count), strict=True))
+
+
+@pytest.mark.parametrize("largest", [50_000, 70_000])
+def test_grammars_give_back_all_ids_and_any_stretch(largest):
+    ids = np.array([1, 2, 3, 4] * 50 + [largest] + [7, 7, 7] * 20 + list(range(300)), np.uint32)
+    made = Grammar.from_bytes(compress(ids).to_bytes())
+    assert len(made.rules) and made.expand(made.symbols).tolist() == ids.tolist()
+    assert made.expand(made.symbols[:2]).tolist() == ids[: made.widths(made.symbols[:2]).sum()].tolist()
+    assert made.read(190, 30).tolist() == ids[190:220].tolist()
+
+
 def test_overlaps_match_counted_shingles():
     draw = random.Random(5)
     texts = ["", "a", "a b " * 9] + [" ".join(draw.choices("abc", k=n)) for n in range(5, 40)]
