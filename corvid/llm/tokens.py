@@ -16,10 +16,10 @@ import numpy as np
 
 from corvid.llm.worker import shared
 
-# Parts and ids kept per worker: about 80 MB. A worker that has more keeps the first half of
-# them, as common words are met early.
-MAX_PARTS = 600_000
-MAX_IDS = 6_000_000
+# Parts and ids kept per worker: about 50 MB. A worker that has more keeps those it has met
+# again, at most half of them.
+MAX_PARTS = 300_000
+MAX_IDS = 3_000_000
 # Strings that may stand between parts encoded together: a tokenizer serves with the first
 # that is one id to it.
 SEPARATORS = ("\n", " \x01 ")
@@ -60,13 +60,30 @@ class Encoder:
         self.ids = np.empty(0, np.uint32)
         self.first = np.empty(0, np.int32)
         self.count = np.empty(0, np.int32)
+        self.again = np.empty(0, bool)
 
     def _forget(self) -> None:
-        """Drop the parts met last, at least half of all."""
+        """Drop the parts that haven't been met again since the last time, at least half of all."""
         known = len(self.parts)
-        kept = min(known // 2, int(np.searchsorted(self.first[:known], MAX_IDS // 2)))
-        self.n_ids = int(self.first[kept])
-        self.parts = Parts(islice(self.parts.items(), kept))
+        kept = np.flatnonzero(self.again[:known])[: known // 2]
+        kept = kept[np.cumsum(np.maximum(self.count[kept], 0)) <= MAX_IDS // 2]
+        chosen = np.zeros(known, bool)
+        chosen[kept] = True
+        self.parts = Parts(zip(compress(self.parts, chosen.tolist()), range(known)))
+        count = np.maximum(self.count[kept], 0)
+        ids = self._known_ids(kept, count)
+        self.n_ids = len(ids)
+        self.ids[: len(ids)] = ids
+        self.first[: len(kept)] = np.cumsum(count) - count
+        self.count[: len(kept)] = self.count[kept]
+        self.again[:] = False
+
+    def _known_ids(self, part: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The first ``count`` ids of each part, joined."""
+        # The place of every id: its part's first one, and how far it lies behind that.
+        places = np.repeat((self.first[part] - np.cumsum(count) + count).astype(np.int32), count)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.ids[places]
 
     def _learn(self, parts: Sequence[str]) -> None:
         """Encode parts that have just got their numbers, the latest ones."""
@@ -77,6 +94,7 @@ class Encoder:
         taken, known = np.maximum(count, 0), len(self.parts) - len(parts)
         self.first = _put(self.first, known, self.n_ids + np.cumsum(taken) - taken)
         self.count = _put(self.count, known, count)
+        self.again = _put(self.again, known, np.zeros(len(parts), bool))
         self.ids = _put(self.ids, self.n_ids, ids)
         self.n_ids += len(ids)
 
@@ -114,6 +132,7 @@ class Encoder:
         if len(self.parts) > known:
             # The new ones are the last: walking back to them doesn't pass all others.
             self._learn(list(islice(reversed(self.parts), len(self.parts) - known))[::-1])
+        self.again[part[part < known]] = True
         count, ends = self.count[part], np.cumsum(sizes)
         whole = np.fromiter(("\0" in (t or "") for t in texts), bool, len(cut))
         whole[np.searchsorted(ends, np.flatnonzero(count < 0), "right")] = True
@@ -121,10 +140,7 @@ class Encoder:
             count[np.repeat(whole, sizes)] = 0
         upto = np.cumsum(count)
         lengths = np.diff(np.append(0, upto)[ends], prepend=0)
-        # The place of every id: its part's first one, and how far it lies behind that.
-        places = np.repeat((self.first[part] - upto + count).astype(np.int32), count)
-        places += np.arange(len(places), dtype=np.int32)
-        ids = self.ids[places]
+        ids = self._known_ids(part, count)
         if not whole.any() and end is None:
             return ids, lengths
         pieces = np.split(ids, np.cumsum(lengths)[:-1]) if len(cut) else []

@@ -21,6 +21,7 @@ from corvid.llm import (
     sharding,
     spotsigs,
     token_files,
+    tokens,
 )
 from corvid.llm.bagminhash import signatures
 from corvid.llm.grammar import Grammar, compress
@@ -329,6 +330,18 @@ def test_an_encoder_keeps_its_arrays_when_it_learns_a_few_words():
     assert all(a is b for a, b in zip(kept, (tokenizer.ids, tokenizer.first, tokenizer.count), strict=True))
 
 
+def test_an_encoder_short_of_room_keeps_the_words_it_meets_again(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PARTS", 300)
+    tokenizer = Encoder(tokenizer_json("byte_bpe_50k.json"))
+    texts = [" ".join(f"made{i}" for i in range(280)), *["often  so", "it is often so"] * 3]
+    texts += [" ".join(f"other{i}" for i in range(40)), "it is often so"]
+    for text in texts:
+        ids, _ = tokenizer.encode([text])
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.parts) < 150
+    assert {" is", " often", " so"} <= set(tokenizer.parts)
+
+
 @pytest.mark.parametrize("largest", [50_000, 70_000])
 def test_grammars_give_back_all_ids_and_any_stretch(largest):
     ids = np.array([1, 2, 3, 4] * 50 + [largest] + [7, 7, 7] * 20 + list(range(300)), np.uint32)
